@@ -195,3 +195,184 @@ def rto_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_rto_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir).user_rto
+
+
+# ---- alternative scoring profiles ------------------------------------------
+
+def _profile_features(d: RiskData, needs: tuple[str, ...]) -> DataFrame:
+    from riskgrid.functions.columns import days_since
+    df = d.fact
+    if "failures_before_success" in needs:
+        fbs = feat.failures_before_success(d.raw["payments"]).select("order_id", "failures_before_success")
+        df = df.join(fbs, "order_id", "left")
+    if "suspicious_email_flag" in needs:
+        df = df.join(d.suspicious_users, "user_id", "left")
+    if "real_coupon_count" in needs:
+        df = df.join(feat.user_real_coupon_counts(d.orders), "user_id", "left")
+    if "days_since_signup" in needs:
+        df = df.withColumn("days_since_signup", days_since(F.col("signup_ts"), F.col("order_ts")))
+    return df
+
+
+def score_documented_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact row scored by the ten-signal documented model, reasons by weight."""
+    from riskgrid.plans.scoring import DOCUMENTED, score_orders
+    d = load(spark, tables_dir)
+    scored = score_orders(_profile_features(d, DOCUMENTED.extra_inputs), DOCUMENTED)
+    return scored.select("order_id", F.col("risk_score").alias("score"), F.col("risk_band").alias("band"),
+                         F.col("top_risk_reasons").alias("reasons"))
+
+
+def score_four_band_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact row scored by the six-signal, four-band model."""
+    from riskgrid.plans.scoring import FOUR_BAND
+    d = load(spark, tables_dir)
+    df = _profile_features(d, FOUR_BAND.extra_inputs).withColumn("score", FOUR_BAND.score())
+    return df.select("order_id", "score", FOUR_BAND.band(F.col("score")).alias("band"))
+
+
+# ---- reports ---------------------------------------------------------------
+
+def risk_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import reports
+    return reports.risk_band_summary(load(spark, tables_dir).fact)
+
+
+def band_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import reports
+    return reports.band_distribution(load(spark, tables_dir).fact)
+
+
+def category_refund_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import reports
+    d = load(spark, tables_dir)
+    return reports.category_refund_risk(d.fact, d.refund_totals)
+
+
+def risk_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import reports
+    return reports.risk_kpis(load(spark, tables_dir).fact)
+
+
+def business_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import reports
+    d = load(spark, tables_dir)
+    return reports.business_kpis(d.orders, d.refund_totals, d.rto, feat.payment_failures(d.raw["payments"]),
+                                 d.queue(sort=False))
+
+
+def signal_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import reports
+    return reports.signal_prevalence(load(spark, tables_dir).fact)
+
+
+def fraud_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import reports
+    return reports.fraud_patterns(load(spark, tables_dir).fact)
+
+
+def pattern_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import reports
+    return reports.pattern_concentration(load(spark, tables_dir).fact)
+
+
+def top_risk_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import reports
+    return reports.top_risk_segments(load(spark, tables_dir).fact)
+
+
+def segment_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import reports
+    return reports.segment_heatmap(load(spark, tables_dir).fact)
+
+
+def risk_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import reports
+    return reports.risk_trend(load(spark, tables_dir).fact, "day")
+
+
+def queue_action_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import reports
+    return reports.queue_action_mix(load(spark, tables_dir).queue(sort=False))
+
+
+def queue_top_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import reports
+    return reports.queue_top_reasons(load(spark, tables_dir).queue(sort=False))
+
+
+def monthly_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import reports
+    d = load(spark, tables_dir)
+    return reports.monthly_loss(d.orders, d.refund_totals, d.rto)
+
+
+def impact_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import reports
+    d = load(spark, tables_dir)
+    loss = reports.monthly_loss(d.orders, d.refund_totals, d.rto)
+    queued = (d.fact.where(F.col("risk_band").isin("Medium", "High") & F.col("order_ts").isNotNull())
+              .select(F.trunc(F.to_date("order_ts"), "month").alias("month_start")))
+    return reports.impact_scenarios(loss, queued)
+
+
+# ---- fraud controls --------------------------------------------------------
+
+def hold_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import controls
+    d = load(spark, tables_dir)
+    return controls.hold_threshold_sweep(d.fact, d.raw["fraud_outcomes"])
+
+
+def band_fraud_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import controls
+    d = load(spark, tables_dir)
+    return controls.band_fraud_rates(d.fact, d.raw["fraud_outcomes"])
+
+
+def cod_otp_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import controls
+    d = load(spark, tables_dir)
+    return controls.cod_otp_cohort(d.orders, d.rto)
+
+
+def coupon_cap_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import controls
+    return controls.coupon_cap_violations(load(spark, tables_dir).orders)
+
+
+def experiment_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import controls
+    d = load(spark, tables_dir)
+    return controls.experiment_readout(d.raw["experiment_arms"], d.orders, d.rto, d.raw["fraud_outcomes"])
+
+
+def conversion_guardrail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import controls
+    d = load(spark, tables_dir)
+    return controls.conversion_guardrail(d.raw["experiment_arms"], d.sessions, d.orders)
+
+
+# ---- accounts and devices --------------------------------------------------
+
+def shared_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import accounts
+    return accounts.shared_devices(load(spark, tables_dir).sessions)
+
+
+def approx_device_user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import accounts
+    return accounts.approx_device_user_counts(load(spark, tables_dir).sessions)
+
+
+def linked_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import accounts
+    return accounts.linked_account_groups(load(spark, tables_dir).sessions)
+
+
+# ---- learned score ---------------------------------------------------------
+
+def fraud_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskgrid.plans import fraud_model
+    d = load(spark, tables_dir)
+    return fraud_model.fraud_model_scores(d.fact, d.raw["fraud_outcomes"])
