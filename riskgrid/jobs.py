@@ -376,3 +376,51 @@ def fraud_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     from riskgrid.plans import fraud_model
     d = load(spark, tables_dir)
     return fraud_model.fraud_model_scores(d.fact, d.raw["fraud_outcomes"])
+
+
+# ---- batch run -------------------------------------------------------------
+
+def order_risk_batch_run(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Run the whole batch job and publish its three outputs.
+
+    ``output_root`` defaults to a new folder under the session's checkpoint
+    folder. Returns rows read (users, sessions, shop_orders) and rows written.
+    """
+    from riskgrid.plans.batch_run import run_batch
+    from riskgrid.session import scratch_path
+    return run_batch(load(spark, tables_dir), output_root or scratch_path(spark, "order-risk-run"))
+
+
+# ---- streams ---------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    from riskgrid.session import scratch_path
+    root = scratch_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def orders_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the order headers into the clean order table; return the table."""
+    from riskgrid.streaming import jobs as s
+    apply_job_conf(spark)
+    out, ckpt = _stream_paths(spark, "orders-ingest")
+    s.start_orders_ingest(s.table_stream(spark, tables_dir, "shop_orders"), out, ckpt)
+    return s.read_clean_orders(spark, out)
+
+
+def payment_failure_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream payment callbacks into per-order failure counts; return the counts."""
+    from riskgrid.streaming import jobs as s
+    apply_job_conf(spark)
+    out, ckpt = _stream_paths(spark, "payment-failures")
+    s.start_payment_failure_counts(s.table_stream(spark, tables_dir, "payments"), out, ckpt)
+    return s.read_payment_failure_counts(spark, out)
+
+
+def user_week_stream_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream order headers and return the per user-week order count and net revenue."""
+    from riskgrid.streaming import jobs as s
+    apply_job_conf(spark)
+    out, ckpt = _stream_paths(spark, "user-week-rollup")
+    s.start_orders_ingest(s.table_stream(spark, tables_dir, "shop_orders"), out, ckpt)
+    return s.read_user_week_rollup(spark, out)
