@@ -94,11 +94,11 @@ def device_type_session_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def pincode_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.pincode_counts(load(spark, tables_dir).base)
+    return feat.pincode_counts(load(spark, tables_dir).order_coupon_rows)
 
 
 def session_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.session_counts(load(spark, tables_dir).base)
+    return feat.session_counts(load(spark, tables_dir).order_coupon_rows)
 
 
 def outlier_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,15 +9,17 @@ sliver of the data, meet in one place; everything else is a partial aggregate.
 If a bracket misses its target ranks (possible only for small inputs) that
 side of the bracket is opened, so the answer is exact in every case.
 
-Like ``DataFrame.stat.approxQuantile`` these are actions: they run three
-passes over a persisted projection of the needed columns and return plain
-numbers, which then enter later plans as literals.
+Like ``DataFrame.stat.approxQuantile`` these are actions: they run two passes
+over a persisted projection of the needed columns and return plain numbers,
+which then enter later plans as literals. The bracket's value counts come back
+to the driver; the bracket spans about 0.06% of the ranks, so this is a few
+thousand values even for billions of rows of prices.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
@@ -33,11 +35,16 @@ def approx_quantiles(df: DataFrame, specs: dict[str, tuple[str, float]], accurac
 
 
 def exact_quantiles(df: DataFrame, specs: dict[str, tuple[str, float]], accuracy: int = ACCURACY) -> dict:
-    """``name -> (column, q)`` to exact linearly interpolated quantiles (None if no value)."""
+    """``name -> (column, q)`` to exact linearly interpolated quantiles (None if no value).
+
+    Two passes in the usual case: one for counts and sketch brackets, one that
+    counts the rows below each bracket and the rows of each distinct value
+    inside it. Only if a bracket misses its target ranks (small inputs) does a
+    third pass recount that quantile with its bracket opened.
+    """
     cols = sorted({c for c, _ in specs.values()})
     values = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Pass 1: counts and sketch brackets.
         aggs = []
         for name, (c, q) in specs.items():
             aggs.append(F.count(c).alias(f"{name}__n"))
@@ -47,56 +54,68 @@ def exact_quantiles(df: DataFrame, specs: dict[str, tuple[str, float]], accuracy
         plan = {}
         for name, (c, q) in specs.items():
             n = first[f"{name}__n"]
-            if not n:
-                continue
-            pos = q * (n - 1)
-            k0, k1 = int(pos // 1), int(-(-pos // 1))
-            lo, hi = first[f"{name}__b"]
-            plan[name] = dict(column=c, n=n, pos=pos, k0=k0, k1=k1, lo=lo, hi=hi)
-        if not plan:
-            return {name: None for name in specs}
-        # Pass 2: check that each bracket holds its target ranks; open it where not.
-        checks = []
-        for name, p in plan.items():
-            v = F.col(p["column"])
-            checks.append(F.count(F.when(v < p["lo"], 1)).alias(f"{name}__below"))
-            checks.append(F.count(F.when(v <= p["hi"], 1)).alias(f"{name}__upto"))
-        second = values.agg(*checks).first()
-        for name, p in plan.items():
-            if second[f"{name}__below"] > p["k0"]:
-                p["lo"] = None
-            if second[f"{name}__upto"] <= p["k1"]:
-                p["hi"] = None
-        # Pass 3: exact ranks among the bracket's distinct values.
+            if n:
+                pos = q * (n - 1)
+                lo, hi = first[f"{name}__b"]
+                plan[name] = dict(column=c, pos=pos, k0=int(pos // 1), k1=int(-(-pos // 1)), lo=lo, hi=hi)
         results = {name: None for name in specs}
-        for name, p in plan.items():
-            v = F.col(p["column"])
-            keep = v.isNotNull()
-            if p["lo"] is not None:
-                keep = keep & (v >= p["lo"])
-            if p["hi"] is not None:
-                keep = keep & (v <= p["hi"])
-            below = 0
-            if p["lo"] is not None:
-                below = values.where(v < p["lo"]).count()
-            inside = values.where(keep).groupBy(v.alias("v")).agg(F.count("*").alias("cnt"))
-            w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ranked = (inside.withColumn("upto", F.sum("cnt").over(w) + F.lit(below))
-                      .withColumn("start", F.col("upto") - F.col("cnt")))
-            picks = (ranked.where(((F.col("start") <= p["k0"]) & (F.col("upto") > p["k0"]))
-                                  | ((F.col("start") <= p["k1"]) & (F.col("upto") > p["k1"])))
-                     .select("v", "start", "upto").collect())
-
-            def at(k: int) -> float:
-                return next(r["v"] for r in picks if r["start"] <= k < r["upto"])
-
-            v0, v1 = at(p["k0"]), at(p["k1"])
-            results[name] = v0 + (v1 - v0) * (p["pos"] - p["k0"])
+        pending = dict(plan)
+        while pending:
+            counts = _bracket_counts(values, pending)
+            retry = {}
+            for name, p in pending.items():
+                below, inside = counts.get(name, (0, []))
+                total_inside = sum(c for _, c in inside)
+                if below > p["k0"] and p["lo"] is not None:
+                    retry[name] = {**p, "lo": None}
+                    continue
+                if below + total_inside <= p["k1"] and p["hi"] is not None:
+                    retry[name] = {**p, "hi": None}
+                    continue
+                v0, v1 = _value_at(inside, below, p["k0"]), _value_at(inside, below, p["k1"])
+                results[name] = v0 + (v1 - v0) * (p["pos"] - p["k0"])
+            pending = retry
         return results
     finally:
         values.unpersist()
 
 
+def _bracket_counts(values: DataFrame, plan: dict) -> dict:
+    """Per quantile: rows below its bracket, and (value, rows) for values inside it."""
+    parts = []
+    for name, p in plan.items():
+        v = F.col(p["column"])
+        below = (v < p["lo"]) if p["lo"] is not None else F.lit(False)
+        above = (v > p["hi"]) if p["hi"] is not None else F.lit(False)
+        key = F.when(v.isNull() | above, F.lit(None)).when(below, F.lit(None).cast("double")).otherwise(v)
+        parts.append(F.struct(F.lit(name).alias("q"), below.alias("below"), key.alias("v"),
+                              (v.isNotNull() & ~above).alias("keep")))
+    rows = (values.select(F.explode(F.array(*parts)).alias("p"))
+            .where(F.col("p.keep"))
+            .groupBy(F.col("p.q").alias("q"), F.col("p.below").alias("below"), F.col("p.v").alias("v"))
+            .agg(F.count("*").alias("cnt"))
+            .collect())
+    out: dict = {}
+    for r in rows:
+        below, inside = out.get(r["q"], (0, []))
+        if r["below"]:
+            below += r["cnt"]
+        else:
+            inside = inside + [(r["v"], r["cnt"])]
+        out[r["q"]] = (below, inside)
+    return {q: (b, sorted(i)) for q, (b, i) in out.items()}
+
+
+def _value_at(inside: list, below: int, k: int) -> float:
+    """Value of zero-based rank ``k`` given the rows below and the sorted bracket counts."""
+    seen = below
+    for v, c in inside:
+        if seen + c > k:
+            return v
+        seen += c
+    raise ValueError("rank outside the bracket")
+
+
 def quantile_row(df: DataFrame, specs: dict[str, tuple[str, float]], approx: bool = False) -> DataFrame:
     """One-row DataFrame with one double column per ``name -> (column, q)``."""
     values = (approx_quantiles if approx else exact_quantiles)(df, specs)

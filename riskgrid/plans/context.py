@@ -60,9 +60,14 @@ class RiskData:
     def base(self) -> DataFrame:
         return feat.base_rows(self.orders, self.users, self.sessions, self.raw["coupons"])
 
+    @cached_property
+    def order_coupon_rows(self) -> DataFrame:
+        """The base row set without the user and session columns (same rows)."""
+        return feat.order_coupon_rows(self.orders, self.raw["coupons"])
+
     @cached_property
     def base_with_qty(self) -> DataFrame:
-        return self.base.join(feat.item_stats(self.raw["order_items"]), "order_id", "left")
+        return self.order_coupon_rows.join(feat.item_stats(self.raw["order_items"]), "order_id", "left")
 
     @cached_property
     def base_with_category(self) -> DataFrame:
@@ -70,8 +75,8 @@ class RiskData:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return marts.enrich_orders(self.base, self.raw["order_items"], self.raw["products"], self.raw["payments"],
-                                   self.orders, self.sessions)
+        return marts.enrich_orders(self.orders, self.users, self.sessions, self.raw["coupons"],
+                                   self.raw["order_items"], self.raw["products"], self.raw["payments"])
 
     # refunds and returns
     @cached_property

@@ -28,24 +28,43 @@ class ColumnCollisionError(ValueError):
     """An order column has the name of a column the enrichment adds."""
 
 
-def base_rows(orders: DataFrame, users: DataFrame, sessions: DataFrame, coupons: DataFrame) -> DataFrame:
-    """Every clean order with its user, session and coupon; left joins, exact keys.
+def order_coupon_rows(orders: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Clean orders with their coupon's nominal discount: the base row set.
 
     A coupon id listed twice in the coupon master yields two rows for its
-    orders; later signals keep these repeats.
+    orders; later signals keep these repeats. The coupon master has a fixed
+    size, so this join is a broadcast.
     """
+    c = coupons.select("coupon_id", "discount_pct")
+    return (orders.join(c, "coupon_id", "left")
+            .withColumn("discount_pct", F.coalesce(F.col("discount_pct"), F.lit(0.0)))
+            .select(*orders.columns, "discount_pct"))
+
+
+def attach_user_session(rows: DataFrame, users: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add the user's signup time and type and the session's device, channel, IP and agent.
+
+    Clean users and sessions have one row per key, so these left joins keep
+    the row count; population counts can therefore be taken before them.
+    """
+    u = users.select("user_id", *USER_COLUMNS)
+    s = sessions.select("session_id", *SESSION_COLUMNS)
+    order_cols = [c for c in rows.columns if c != "discount_pct"]
+    return (rows.join(u, "user_id", "left").join(s, "session_id", "left")
+            .select(*order_cols, *USER_COLUMNS, *SESSION_COLUMNS, "discount_pct"))
+
+
+def check_collisions(orders: DataFrame) -> None:
     added = USER_COLUMNS + SESSION_COLUMNS + ["discount_pct"]
     clash = sorted(set(added) & set(orders.columns))
     if clash:
         raise ColumnCollisionError(f"order columns collide with enrichment columns: {', '.join(clash)}")
-    u = users.select("user_id", *USER_COLUMNS)
-    s = sessions.select("session_id", *SESSION_COLUMNS)
-    c = coupons.select("coupon_id", "discount_pct")
-    return (orders.join(u, "user_id", "left")
-            .join(s, "session_id", "left")
-            .join(c, "coupon_id", "left")
-            .withColumn("discount_pct", F.coalesce(F.col("discount_pct"), F.lit(0.0)))
-            .select(*orders.columns, *added))
+
+
+def base_rows(orders: DataFrame, users: DataFrame, sessions: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Every clean order with its user, session and coupon; left joins, exact keys."""
+    check_collisions(orders)
+    return attach_user_session(order_coupon_rows(orders, coupons), users, sessions)
 
 
 def item_stats(order_items: DataFrame) -> DataFrame:

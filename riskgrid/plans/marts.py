@@ -27,28 +27,36 @@ QUEUE_COLUMNS = ["order_id", "risk_score", "risk_band", "top_risk_reasons", "rec
                  "top_category"]
 
 
-def enrich_orders(base: DataFrame, order_items: DataFrame, products: DataFrame, payments: DataFrame,
-                  orders: DataFrame, sessions: DataFrame, profile: ScoringProfile = DEFAULT) -> DataFrame:
-    """Build the enriched order fact from base rows (see ``features.base_rows``).
-
-    Order-keyed aggregates (item stats, top category, payment failures) are all
-    hash-partitioned by order_id, so they meet the base rows in one exchange;
-    the small per-type, per-pincode and per-category results are broadcast once
-    adaptive execution has measured them.
+def enrich_orders(orders: DataFrame, users: DataFrame, sessions: DataFrame, coupons: DataFrame,
+                  order_items: DataFrame, products: DataFrame, payments: DataFrame,
+                  profile: ScoringProfile = DEFAULT) -> DataFrame:
+    """Build the enriched order fact: one row per base row (see ``features.base_rows``).
+
+    Population counts (pincode, session) and the outlier cut-offs are taken on
+    the order-coupon rows before the user and session joins, which keep the
+    row count, so those joins run once. Order-keyed aggregates (item stats,
+    top category, payment failures) are hash-partitioned by order_id and meet
+    the orders in one exchange; the small per-type, per-pincode and
+    per-category results are broadcast once adaptive execution has measured
+    them.
     """
+    feat.check_collisions(orders)
+    rows = feat.order_coupon_rows(orders, coupons)
+    stats = feat.item_stats(order_items)
+    thresholds = feat.outlier_values(rows.select("order_id", "gross_amount").join(stats, "order_id", "left"))
     added = set(feat.USER_COLUMNS + feat.SESSION_COLUMNS + ["discount_pct"])
-    extras = [c for c in base.columns if c not in ORDER_COLUMNS and c not in added]
-    df = (base.join(feat.item_stats(order_items), "order_id", "left")
+    extras = [c for c in orders.columns if c not in ORDER_COLUMNS and c not in added]
+    df = (rows.join(stats, "order_id", "left")
           .join(feat.top_category(order_items, products), "order_id", "left")
           .join(feat.payment_failures(payments), "order_id", "left"))
-    df = feat.discount_columns(df)
-    df = feat.tier_column(df)
+    df = df.join(feat.pincode_counts(rows), "shipping_pincode", "left")
+    df = df.join(feat.session_counts(rows), "session_id", "left")
     df = df.join(feat.user_coupon_counts(orders), "user_id", "left")
+    df = feat.attach_user_session(df, users, sessions)
     df = df.join(feat.device_type_counts(sessions), "device_type", "left")
-    df = df.join(feat.pincode_counts(base), "shipping_pincode", "left")
-    df = df.join(feat.session_counts(base), "session_id", "left")
+    df = feat.discount_columns(df)
+    df = feat.tier_column(df)
     df = feat.with_value_zscore(df)
-    thresholds = feat.outlier_values(base.join(feat.item_stats(order_items), "order_id", "left"))
     df = default_flags(df, thresholds)
     df = feat.new_user_columns(df)
     df = feat.time_columns(df)

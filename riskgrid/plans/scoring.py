@@ -164,7 +164,8 @@ def default_flags(df: DataFrame, thresholds: dict | None = None) -> DataFrame:
            .withColumn("payment_fail_before_success", flag(F.col("payment_fail_count") > 0))
            .withColumn("cod_flag", flag(F.col("payment_method") == "COD"))
            .withColumn("multi_order_session_flag",
-                       F.coalesce(F.col("multi_order_session_flag"), F.lit(0)).cast("int")))
+                       F.coalesce(F.col("multi_order_session_flag"), F.lit(0)).cast("int"))
+           .withColumn("multi_coupon_user_flag", F.coalesce(F.col("multi_coupon_user_flag"), F.lit(0)).cast("int")))
     if thresholds is not None:
         p90 = F.lit(thresholds.get("gross_p90")).cast("double")
         p95 = F.lit(thresholds.get("qty_p95")).cast("double")
