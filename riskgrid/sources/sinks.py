@@ -17,9 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Timestamps keep their microseconds in text outputs (the default format stops
+# at milliseconds), so a CSV output reads back to the same values.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def _csv_options(writer, header: bool = True):
+    return (writer.option("header", header).option("escape", '"')
+            .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT).option("timestampFormat", CSV_TIMESTAMP_FORMAT))
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Overwrite ``path`` with ``df`` as headed CSV; an empty table keeps its header."""
-    df.write.mode("overwrite").option("header", header).option("escape", '"').csv(path)
+    _csv_options(df.write.mode("overwrite"), header).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -53,7 +63,7 @@ class RunPublisher:
         path = self.table_path(table)
         writer = df.write.mode("overwrite").format(fmt)
         if fmt == "csv":
-            writer = writer.option("header", True).option("escape", '"')
+            writer = _csv_options(writer)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
