@@ -37,12 +37,14 @@ RISK_SEGMENTS = (
 SIGNAL_FLAGS = ("high_discount_flag", "multi_coupon_user_flag", "payment_fail_before_success", "qty_outlier_flag",
                 "new_user_flag", "cod_flag", "late_night_flag", "high_value_flag", "multi_order_session_flag")
 
-_ALL = Window.partitionBy()
+def _all_rows() -> Window:
+    """One window over every row; used only on small aggregated results."""
+    return Window.partitionBy()
 
 
 def _share_of_total(count_col: str) -> Column:
     """count / total over a small aggregated result."""
-    return F.col(count_col) / F.sum(count_col).over(_ALL)
+    return F.col(count_col) / F.sum(count_col).over(_all_rows())
 
 
 def _stack(df: DataFrame, names: Sequence[str], label: str, cols: Sequence[str]) -> DataFrame:
@@ -77,7 +79,7 @@ def category_refund_risk(fact: DataFrame, refund_totals: DataFrame) -> DataFrame
     per_cat = (orders.join(refunded, "order_id", "left")
                .groupBy("top_category")
                .agg(F.count("*").alias("orders"), F.count("_refunded").alias("refunded_orders")))
-    overall = F.sum("refunded_orders").over(_ALL) / F.sum("orders").over(_ALL)
+    overall = F.sum("refunded_orders").over(_all_rows()) / F.sum("orders").over(_all_rows())
     return (per_cat.withColumn("refund_rate", F.col("refunded_orders") / F.col("orders"))
             .withColumn("overall_rate", overall)
             .withColumn("high_refund_risk_flag", flag(F.col("refund_rate") > F.col("overall_rate"))))
