@@ -53,6 +53,11 @@ def order_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.quarantine_orders(load(spark, tables_dir).raw["shop_orders"])
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per quarantine reason: raw order rows set aside, distinct orders and their gross."""
+    return cleaning.quarantine_summary(load(spark, tables_dir).raw["shop_orders"])
+
+
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate, null, orphan and implausible key and value counts."""
     d = load(spark, tables_dir)
@@ -157,6 +162,13 @@ def fact_user_risk_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir).weekly()
 
 
+def user_week_refunds_attributed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user-week fact with refunds and RTO counted in the week of their order."""
+    d = load(spark, tables_dir)
+    return marts.user_week_risk_attributed(d.fact, marts.refunds_by_order_week(d.refund_totals, d.orders),
+                                           marts.rto_by_order_week(d.orders, d.rto))
+
+
 def investigation_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir).queue()
 
@@ -291,6 +303,12 @@ def risk_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.risk_trend(load(spark, tables_dir).fact, "day")
 
 
+def weekly_risk_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, mean score and High share per Monday-to-Sunday week of order time."""
+    from riskgrid.plans import reports
+    return reports.risk_trend(load(spark, tables_dir).fact, "week")
+
+
 def queue_action_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     from riskgrid.plans import reports
     return reports.queue_action_mix(load(spark, tables_dir).queue(sort=False))
@@ -360,6 +378,12 @@ def shared_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.shared_devices(load(spark, tables_dir).sessions)
 
 
+def shared_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IP addresses used by more than one account, with account and session counts."""
+    from riskgrid.plans import accounts
+    return accounts.shared_ips(load(spark, tables_dir).sessions)
+
+
 def approx_device_user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from riskgrid.plans import accounts
     return accounts.approx_device_user_counts(load(spark, tables_dir).sessions)

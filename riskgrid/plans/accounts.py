@@ -17,6 +17,18 @@ def shared_devices(sessions: DataFrame) -> DataFrame:
             .where(F.col("n_users") > 1))
 
 
+def shared_ips(sessions: DataFrame) -> DataFrame:
+    """IP addresses whose sessions carry more than one distinct account.
+
+    The IP side of the device-sharing check: a NAT'd office or a proxy farm
+    shows up here when it does not show up as a shared device.
+    """
+    return (sessions.where(F.col("ip_address").isNotNull())
+            .groupBy("ip_address")
+            .agg(F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n_sessions"))
+            .where(F.col("n_users") > 1))
+
+
 def approx_device_user_counts(sessions: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct accounts per device from a mergeable HLL sketch.
 

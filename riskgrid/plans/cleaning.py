@@ -66,6 +66,19 @@ def quarantine_orders(raw_orders: DataFrame) -> DataFrame:
             .select("order_id", "ingested_ts", "reason", "shipping_pincode", "n_rows"))
 
 
+def quarantine_summary(raw_orders: DataFrame) -> DataFrame:
+    """Per quarantine reason: raw rows set aside, distinct orders and their gross amount.
+
+    A load check to read next to the raw load report. A row with several
+    problems counts once under each of its reasons; gross_amount sums the
+    non-null gross of the rows (0 for 'null_gross').
+    """
+    return (raw_orders.select("order_id", "gross_amount", F.explode(_quarantine_reasons()).alias("reason"))
+            .groupBy("reason")
+            .agg(F.count("*").alias("n_rows"), F.count_distinct("order_id").alias("n_orders"),
+                 F.coalesce(F.sum("gross_amount"), F.lit(0.0)).alias("gross_amount")))
+
+
 def scorable_orders(raw_orders: DataFrame) -> DataFrame:
     """Raw order rows with no quarantine reason, for runs that set bad rows aside."""
     return raw_orders.where(F.size(_quarantine_reasons()) == 0)

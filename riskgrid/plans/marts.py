@@ -101,28 +101,58 @@ def user_rto_counts(orders: DataFrame, rto: DataFrame) -> DataFrame:
             .groupBy("user_id").agg(F.count("*").alias("rto_count")))
 
 
+WEEK_MEASURES = ["orders_count", "net_revenue", "coupon_orders_count", "avg_discount_pct", "cod_orders_count",
+                 "payment_failures_count", "risk_score_avg"]
+
+
+def _week_rollup(fact: DataFrame) -> DataFrame:
+    """Per (user_id, week_start) with a fact row: order counts, revenue and risk measures."""
+    return (fact.where(F.col("user_id").isNotNull() & F.col("week_start").isNotNull())
+            .groupBy("user_id", "week_start")
+            .agg(F.count("*").alias("orders_count"),
+                 F.coalesce(F.sum("net_amount"), F.lit(0.0)).alias("net_revenue"),
+                 F.count(F.when(F.col("coupon_id") != NO_COUPON, 1)).alias("coupon_orders_count"),
+                 F.avg("coupon_discount_pct").alias("avg_discount_pct"),
+                 F.sum("cod_flag").cast("bigint").alias("cod_orders_count"),
+                 F.sum("payment_fail_count").cast("bigint").alias("payment_failures_count"),
+                 F.avg("risk_score").alias("risk_score_avg")))
+
+
+def _with_loss_columns(weekly: DataFrame, refunds: DataFrame, rto: DataFrame, keys: list[str]) -> DataFrame:
+    return (weekly.join(refunds, keys, "left")
+            .join(rto, keys, "left")
+            .select("user_id", "week_start", *WEEK_MEASURES,
+                    F.coalesce(F.col("refunds_count"), F.lit(0)).cast("bigint").alias("refunds_count"),
+                    F.coalesce(F.col("refund_amount"), F.lit(0.0)).alias("refund_amount"),
+                    F.coalesce(F.col("rto_count"), F.lit(0)).cast("bigint").alias("rto_count")))
+
+
 def user_week_risk(fact: DataFrame, user_refunds: DataFrame, user_rto: DataFrame) -> DataFrame:
     """Roll the fact up to user and week, with each user's lifetime refund and RTO totals.
 
     The refund and RTO columns repeat the user's lifetime totals on every week;
     summing them across weeks double-counts.
     """
-    weekly = (fact.where(F.col("user_id").isNotNull() & F.col("week_start").isNotNull())
-              .groupBy("user_id", "week_start")
-              .agg(F.count("*").alias("orders_count"),
-                   F.coalesce(F.sum("net_amount"), F.lit(0.0)).alias("net_revenue"),
-                   F.count(F.when(F.col("coupon_id") != NO_COUPON, 1)).alias("coupon_orders_count"),
-                   F.avg("coupon_discount_pct").alias("avg_discount_pct"),
-                   F.sum("cod_flag").cast("bigint").alias("cod_orders_count"),
-                   F.sum("payment_fail_count").cast("bigint").alias("payment_failures_count"),
-                   F.avg("risk_score").alias("risk_score_avg")))
-    return (weekly.join(user_refunds, "user_id", "left")
-            .join(user_rto, "user_id", "left")
-            .select("user_id", "week_start", "orders_count", "net_revenue", "coupon_orders_count",
-                    "avg_discount_pct", "cod_orders_count", "payment_failures_count", "risk_score_avg",
-                    F.coalesce(F.col("refunds_count"), F.lit(0)).cast("bigint").alias("refunds_count"),
-                    F.coalesce(F.col("refund_amount"), F.lit(0.0)).alias("refund_amount"),
-                    F.coalesce(F.col("rto_count"), F.lit(0)).cast("bigint").alias("rto_count")))
+    return _with_loss_columns(_week_rollup(fact), user_refunds, user_rto, ["user_id"])
+
+
+def rto_by_order_week(orders: DataFrame, rto: DataFrame) -> DataFrame:
+    """Returned-to-origin clean orders counted in the user and week of the order."""
+    return (orders.join(rto, "order_id", "left_semi")
+            .where(F.col("user_id").isNotNull())
+            .withColumn("week_start", week_start(F.col("order_ts")))
+            .where(F.col("week_start").isNotNull())
+            .groupBy("user_id", "week_start").agg(F.count("*").alias("rto_count")))
+
+
+def user_week_risk_attributed(fact: DataFrame, refunds_by_week: DataFrame, rto_by_week: DataFrame) -> DataFrame:
+    """The user-week rollup with refunds and RTO counted in the week of their order.
+
+    Unlike :func:`user_week_risk`, the refund and RTO columns here belong to
+    the week, so they can be summed across weeks; the sum over a user's weeks
+    is the user's total over orders with a known order time.
+    """
+    return _with_loss_columns(_week_rollup(fact), refunds_by_week, rto_by_week, ["user_id", "week_start"])
 
 
 def investigation_queue(fact: DataFrame, sort: bool = True) -> DataFrame:
