@@ -16,7 +16,7 @@ TIER1_PREFIXES = ("11", "40", "56", "60", "70")
 TIER2_PREFIXES = ("12", "13", "14", "20", "30", "50", "80")
 
 # A readable pincode: ASCII digits, optionally followed by '.' and digits.
-PINCODE_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+PINCODE_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

@@ -205,6 +205,12 @@ def rto_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir).rto
 
 
+def rto_by_order_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned-to-origin clean orders per user and week of the order."""
+    d = load(spark, tables_dir)
+    return marts.rto_by_order_week(d.orders, d.rto)
+
+
 def user_rto_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir).user_rto
 

@@ -32,8 +32,10 @@ def order_coupon_rows(orders: DataFrame, coupons: DataFrame) -> DataFrame:
     """Clean orders with their coupon's nominal discount: the base row set.
 
     A coupon id listed twice in the coupon master yields two rows for its
-    orders; later signals keep these repeats. The coupon master has a fixed
-    size, so this join is a broadcast.
+    orders; later signals keep these repeats. The coupon master is small next
+    to the orders, so adaptive execution turns this join into a broadcast once
+    its measured size is under the broadcast threshold; a larger master stays
+    a shuffle join, with skewed coupon partitions split.
     """
     c = coupons.select("coupon_id", "discount_pct")
     return (orders.join(c, "coupon_id", "left")
@@ -79,9 +81,11 @@ def item_stats(order_items: DataFrame) -> DataFrame:
 def top_category(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Per order, the category on most lines; ties to the smallest; 'Unknown' if none.
 
-    The catalogue has a fixed size, so the line-to-product join is a broadcast
-    and the best-selling SKU causes no skew; ``mode`` keeps a small count map
-    per order and combines map-side.
+    The catalogue is small next to the order lines, so adaptive execution
+    broadcasts it once its measured size is under the broadcast threshold, and
+    the best-selling SKU then causes no skew; a catalogue above the threshold
+    stays a shuffle join whose skewed SKU partitions are split. ``mode`` keeps
+    a small count map per order and combines map-side.
     """
     lines = order_items.where(F.col("order_id").isNotNull()).select("order_id", "sku")
     cats = products.select("sku", "category")

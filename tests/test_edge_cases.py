@@ -194,7 +194,8 @@ def test_duplicate_coupon_fans_out_and_flags_session(spark):
 @pytest.mark.parametrize("pin,tier", [("110001", "Tier 1"), ("500001", "Tier 2"), ("990001", "Tier 3"),
                                       ("011001", "Tier 1"), (None, "Unknown"), ("560103.0", "Tier 1"),
                                       (" 560103", "Tier 1"), ("N/A", "Unknown"), ("-", "Unknown"),
-                                      ("56O103", "Unknown"), ("000000", "Tier 3"), ("5", "Tier 3")])
+                                      ("56O103", "Unknown"), ("000000", "Tier 3"), ("5", "Tier 3"),
+                                      ("560103\n", "Unknown"), ("560103.", "Unknown")])
 def test_city_tier(spark, pin, tier):
     df = spark.createDataFrame([(pin,)], "p string")
     assert df.select(city_tier(F.col("p"))).first()[0] == tier
