@@ -84,21 +84,24 @@ def coupon_cap_violations(orders: DataFrame, cap: int = WEEKLY_COUPON_CAP) -> Da
 
     Redemptions are numbered by (order_ts, order_id), null times last. To keep
     a very busy user-week from landing in one task, the week is split into
-    hourly slices: each slice is numbered on its own and offset by the
-    redemptions of the earlier slices, which gives the same numbering.
+    one-second slices: each slice is numbered on its own and offset by the
+    redemptions of the earlier slices, which gives the same numbering. The
+    offsets window sees one row per slice, so at most 604,800 rows per
+    user-week however many orders it holds, and each numbering window holds
+    one user's redemptions within one second.
     """
     r = (orders.where(F.col("coupon_id") != "NO_COUPON")
          .select("order_id", "user_id", "order_ts", week_start(F.col("order_ts")).alias("week_start"))
-         .withColumn("_slice", F.coalesce(F.date_trunc("hour", "order_ts").cast("string"), F.lit("~"))))
+         .withColumn("_slice", F.date_trunc("second", "order_ts")))
     per_slice = r.groupBy("user_id", "week_start", "_slice").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("user_id", "week_start").orderBy("_slice").rowsBetween(
+    before = Window.partitionBy("user_id", "week_start").orderBy(F.asc_nulls_last("_slice")).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_slice.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     within = Window.partitionBy("user_id", "week_start", "_slice").orderBy(F.asc_nulls_last("order_ts"), "order_id")
     o = offsets.select(F.col("user_id").alias("_u"), F.col("week_start").alias("_w"), F.col("_slice").alias("_s"),
                        "_offset")
     k = r.withColumn("_k", F.row_number().over(within))
-    same = (k["user_id"].eqNullSafe(o["_u"]) & k["week_start"].eqNullSafe(o["_w"]) & (k["_slice"] == o["_s"]))
+    same = (k["user_id"].eqNullSafe(o["_u"]) & k["week_start"].eqNullSafe(o["_w"]) & k["_slice"].eqNullSafe(o["_s"]))
     numbered = k.join(o, same, "inner").withColumn("redemption_no", (F.col("_k") + F.col("_offset")).cast("int"))
     return numbered.where(F.col("redemption_no") > cap).select("order_id", "user_id", "week_start", "redemption_no")
 

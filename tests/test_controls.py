@@ -11,6 +11,21 @@ from tests.builders import data, order
 T0 = dt.datetime(2024, 1, 1)
 
 
+def _brute_force_cap(rows):
+    def monday(ts):
+        return None if ts is None else (ts - dt.timedelta(days=ts.weekday())).date()
+    groups = {}
+    for r in rows:
+        if r["coupon_id"] is None:
+            continue
+        groups.setdefault((r["user_id"], monday(r["order_ts"])), []).append(r)
+    want = []
+    for members in groups.values():
+        members.sort(key=lambda r: (r["order_ts"] is None, r["order_ts"] or T0, r["order_id"]))
+        want += [(r["order_id"], i + 1) for i, r in enumerate(members) if i + 1 > controls.WEEKLY_COUPON_CAP]
+    return sorted(want)
+
+
 def test_coupon_cap_violations_match_brute_force(spark):
     rnd = random.Random(5)
     rows = []
@@ -23,19 +38,21 @@ def test_coupon_cap_violations_match_brute_force(spark):
     rows.append(order("O9999", user_id="U1", order_ts=T0 + dt.timedelta(hours=5), coupon_id="C2", ingested_ts=T0))
     d = data(spark, shop_orders=rows)
     got = sorted((r.order_id, r.redemption_no) for r in controls.coupon_cap_violations(d.orders).collect())
+    assert got == _brute_force_cap(rows)
 
-    def monday(ts):
-        return None if ts is None else (ts - dt.timedelta(days=ts.weekday())).date()
-    groups = {}
-    for r in rows:
-        if r["coupon_id"] is None:
-            continue
-        groups.setdefault((r["user_id"], monday(r["order_ts"])), []).append(r)
-    want = []
-    for members in groups.values():
-        members.sort(key=lambda r: (r["order_ts"] is None, r["order_ts"] or T0, r["order_id"]))
-        want += [(r["order_id"], i + 1) for i, r in enumerate(members) if i + 1 > controls.WEEKLY_COUPON_CAP]
-    assert got == sorted(want)
+
+def test_coupon_cap_numbering_across_sub_second_times(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(300):
+        user = rnd.choice(["HOT"] * 6 + ["U1", "U2"])
+        ts = T0 + dt.timedelta(days=rnd.randint(0, 9), seconds=rnd.randint(0, 3),
+                               microseconds=rnd.choice([0, 1, 499_999, 500_000, 999_999]))
+        rows.append(order(f"S{rnd.randint(0, 10**6):07d}-{i}", user_id=user, order_ts=ts,
+                          coupon_id=rnd.choice(["C1", "C2", "C3"]), ingested_ts=T0))
+    d = data(spark, shop_orders=rows)
+    got = sorted((r.order_id, r.redemption_no) for r in controls.coupon_cap_violations(d.orders).collect())
+    assert got == _brute_force_cap(rows)
 
 
 def test_hold_threshold_sweep_matches_brute_force(spark):
