@@ -85,16 +85,24 @@ def scorable_orders(raw_orders: DataFrame) -> DataFrame:
 
 
 def load_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, null keys, distinct keys and repeated rows per raw input table."""
+    """Rows, null keys, distinct keys and repeated rows per raw input table.
+
+    Each table is grouped once by all of its columns, which combines exact
+    repeats map-side; the counts then come from that grouped table in one
+    aggregate. The result stays lazy: nothing runs until it is written.
+    """
     parts = []
     for name, df in tables.items():
-        key = F.col(KEYS[name])
-        counts = df.agg(F.count("*").alias("rows"),
-                        F.count(F.when(key.isNull(), 1)).alias("null_keys"),
-                        F.count_distinct(key).alias("distinct_keys"))
-        distinct_rows = df.distinct().agg(F.count("*")).scalar()
-        parts.append(counts.select(F.lit(name).alias("table_name"), "rows", "null_keys", "distinct_keys",
-                                   (F.col("rows") - distinct_rows).alias("repeated_rows")))
+        key = KEYS[name]
+        whole = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count("*").alias("_n"))
+        counts = whole.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+                           F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("null_keys"),
+                           F.count_distinct(key).alias("distinct_keys"),
+                           F.count("*").alias("distinct_rows"))
+        parts.append(counts.select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint").alias("rows"),
+                                   F.col("null_keys").cast("bigint").alias("null_keys"),
+                                   F.col("distinct_keys").cast("bigint").alias("distinct_keys"),
+                                   (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
