@@ -12,8 +12,11 @@ side of the bracket is opened, so the answer is exact in every case.
 Like ``DataFrame.stat.approxQuantile`` these are actions: they run two passes
 over a persisted projection of the needed columns and return plain numbers,
 which then enter later plans as literals. The bracket's value counts come back
-to the driver; the bracket spans about 0.06% of the ranks, so this is a few
-thousand values even for billions of rows of prices.
+to the driver only when it holds at most ``MAX_BRACKET_VALUES`` distinct
+values; a bracket with more (a column with nearly one value per row over
+billions of rows) is first narrowed by a sketch over the rows inside it, which
+shrinks its rank span about a thousandfold per pass, so what reaches the
+driver stays bounded however large the input.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from pyspark.sql import functions as F
 ACCURACY = 10_000
 # Half-width of the bracket, in quantile units; three times the sketch's rank error.
 MARGIN = 3.0 / ACCURACY
+# Most distinct values of one bracket that are brought to the driver.
+MAX_BRACKET_VALUES = 100_000
 
 
 def approx_quantiles(df: DataFrame, specs: dict[str, tuple[str, float]], accuracy: int = ACCURACY) -> dict:
@@ -34,13 +39,17 @@ def approx_quantiles(df: DataFrame, specs: dict[str, tuple[str, float]], accurac
     return {name: row[name] for name in specs}
 
 
-def exact_quantiles(df: DataFrame, specs: dict[str, tuple[str, float]], accuracy: int = ACCURACY) -> dict:
+def exact_quantiles(df: DataFrame, specs: dict[str, tuple[str, float]], accuracy: int = ACCURACY,
+                    max_bracket_values: int = MAX_BRACKET_VALUES) -> dict:
     """``name -> (column, q)`` to exact linearly interpolated quantiles (None if no value).
 
     Two passes in the usual case: one for counts and sketch brackets, one that
     counts the rows below each bracket and the rows of each distinct value
-    inside it. Only if a bracket misses its target ranks (small inputs) does a
-    third pass recount that quantile with its bracket opened.
+    inside it. A bracket with more than ``max_bracket_values`` distinct values
+    is narrowed by a sketch over its own rows and counted again. If a bracket
+    misses its target ranks (small inputs) that side of the bracket is opened,
+    or after a narrowing, the verified outer bracket is used, so the answer is
+    exact in every case.
     """
     cols = sorted({c for c, _ in specs.values()})
     values = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
@@ -57,31 +66,72 @@ def exact_quantiles(df: DataFrame, specs: dict[str, tuple[str, float]], accuracy
             if n:
                 pos = q * (n - 1)
                 lo, hi = first[f"{name}__b"]
-                plan[name] = dict(column=c, pos=pos, k0=int(pos // 1), k1=int(-(-pos // 1)), lo=lo, hi=hi)
+                plan[name] = dict(column=c, pos=pos, k0=int(pos // 1), k1=int(-(-pos // 1)), lo=lo, hi=hi,
+                                  outer=None, force=False)
         results = {name: None for name in specs}
         pending = dict(plan)
         while pending:
-            counts = _bracket_counts(values, pending)
-            retry = {}
+            counts = _bracket_counts(values, pending, max_bracket_values)
+            retry, narrow = {}, {}
             for name, p in pending.items():
-                below, inside = counts.get(name, (0, []))
-                total_inside = sum(c for _, c in inside)
-                if below > p["k0"] and p["lo"] is not None:
-                    retry[name] = {**p, "lo": None}
+                below, inside_n, inside = counts.get(name, (0, 0, []))
+                missed_low = below > p["k0"] and p["lo"] is not None
+                missed_high = below + inside_n <= p["k1"] and p["hi"] is not None
+                if missed_low or missed_high:
+                    if p["outer"] is not None:
+                        retry[name] = {**p, "lo": p["outer"][0], "hi": p["outer"][1], "outer": None, "force": True}
+                    else:
+                        retry[name] = {**p, "lo": None if missed_low else p["lo"],
+                                       "hi": None if missed_high else p["hi"]}
                     continue
-                if below + total_inside <= p["k1"] and p["hi"] is not None:
-                    retry[name] = {**p, "hi": None}
+                if inside is None:
+                    narrow[name] = (p, below, inside_n)
                     continue
                 v0, v1 = _value_at(inside, below, p["k0"]), _value_at(inside, below, p["k1"])
                 results[name] = v0 + (v1 - v0) * (p["pos"] - p["k0"])
+            for name, (lo, hi) in _narrowed_brackets(values, narrow, accuracy).items():
+                p = narrow[name][0]
+                if (lo, hi) == (p["lo"], p["hi"]):
+                    retry[name] = {**p, "force": True}
+                else:
+                    retry[name] = {**p, "lo": lo, "hi": hi, "outer": (p["lo"], p["hi"])}
             pending = retry
         return results
     finally:
         values.unpersist()
 
 
-def _bracket_counts(values: DataFrame, plan: dict) -> dict:
-    """Per quantile: rows below its bracket, and (value, rows) for values inside it."""
+def _in_bracket(v, lo, hi):
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (v >= lo)
+    if hi is not None:
+        cond = cond & (v <= hi)
+    return cond
+
+
+def _narrowed_brackets(values: DataFrame, narrow: dict, accuracy: int) -> dict:
+    """A tighter (lo, hi) per quantile from a sketch over the rows inside its current bracket."""
+    if not narrow:
+        return {}
+    aggs = []
+    for name, (p, below, inside_n) in narrow.items():
+        v = F.col(p["column"])
+        f0 = max(0.0, (p["k0"] - below) / inside_n - MARGIN)
+        f1 = min(1.0, (p["k1"] - below + 1) / inside_n + MARGIN)
+        aggs.append(F.percentile_approx(F.when(_in_bracket(v, p["lo"], p["hi"]), v),
+                                        F.array(F.lit(f0), F.lit(f1)), F.lit(accuracy)).alias(name))
+    row = values.agg(*aggs).first()
+    return {name: tuple(row[name]) for name in narrow}
+
+
+def _bracket_counts(values: DataFrame, plan: dict, max_values: int) -> dict:
+    """Per quantile: rows below its bracket, rows inside it, and (value, rows) for values inside it.
+
+    The value list is None when the bracket holds more than ``max_values``
+    distinct values (unless the quantile is marked ``force``); only the
+    per-quantile totals then come back to the driver.
+    """
     parts = []
     for name, p in plan.items():
         v = F.col(p["column"])
@@ -90,20 +140,27 @@ def _bracket_counts(values: DataFrame, plan: dict) -> dict:
         key = F.when(v.isNull() | above, F.lit(None)).when(below, F.lit(None).cast("double")).otherwise(v)
         parts.append(F.struct(F.lit(name).alias("q"), below.alias("below"), key.alias("v"),
                               (v.isNotNull() & ~above).alias("keep")))
-    rows = (values.select(F.explode(F.array(*parts)).alias("p"))
-            .where(F.col("p.keep"))
-            .groupBy(F.col("p.q").alias("q"), F.col("p.below").alias("below"), F.col("p.v").alias("v"))
-            .agg(F.count("*").alias("cnt"))
-            .collect())
-    out: dict = {}
-    for r in rows:
-        below, inside = out.get(r["q"], (0, []))
-        if r["below"]:
-            below += r["cnt"]
-        else:
-            inside = inside + [(r["v"], r["cnt"])]
-        out[r["q"]] = (below, inside)
-    return {q: (b, sorted(i)) for q, (b, i) in out.items()}
+    grouped = (values.select(F.explode(F.array(*parts)).alias("p"))
+               .where(F.col("p.keep"))
+               .groupBy(F.col("p.q").alias("q"), F.col("p.below").alias("below"), F.col("p.v").alias("v"))
+               .agg(F.count("*").alias("cnt"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        inside_row = ~F.col("below")
+        stats = (grouped.groupBy("q")
+                 .agg(F.coalesce(F.sum(F.when(F.col("below"), F.col("cnt"))), F.lit(0)).alias("below"),
+                      F.coalesce(F.sum(F.when(inside_row, F.col("cnt"))), F.lit(0)).alias("inside_n"),
+                      F.count(F.when(inside_row, 1)).alias("distinct"))
+                 .collect())
+        listed = [r["q"] for r in stats if r["distinct"] <= max_values or plan[r["q"]]["force"]]
+        inside: dict = {q: [] for q in listed}
+        if listed:
+            for r in grouped.where(inside_row & F.col("q").isin(listed)).select("q", "v", "cnt").collect():
+                inside[r["q"]].append((r["v"], r["cnt"]))
+    finally:
+        grouped.unpersist()
+    return {r["q"]: (r["below"], r["inside_n"], sorted(inside[r["q"]]) if r["q"] in inside else None)
+            for r in stats}
 
 
 def _value_at(inside: list, below: int, k: int) -> float:
