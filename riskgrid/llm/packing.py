@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,34 +19,52 @@ from riskgrid.llm.storage import Workspace
 # A single space between two other characters always starts a new piece of the
 # byte-level split, so the words on its two sides can be encoded on their own.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
-RUN_WITH_SPACE = re.compile(r" \s|\s ")
-CACHED_WORDS = 400_000
+RUN_WITH_SPACE = re.compile(r" \s|[^\S ] ")
+CACHED_WORDS = 1_000_000
 
 
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer file, remembering the ids of words seen.
 
     The memory is emptied when it holds ``CACHED_WORDS`` words, so it stays
-    bounded on any corpus.
+    bounded on any corpus. New words are encoded together, as one text with a
+    space before each word; every word then starts at the tokens that begin with
+    a space.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.spaced[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, dtype="<u4")
+                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: list[str]) -> None:
+        groups = [words[at:at + 200] for at in range(0, len(words), 200)]
+        for group, ids in zip(groups, self.ids([" " + " ".join(group) for group in groups])):
+            starts = np.flatnonzero(self.spaced[ids]) * 4
+            if len(starts) == len(group):
+                data = ids.tobytes()
+                ends = [*starts[1:].tolist(), len(data)]
+                self.known.update(zip(group, map(data.__getitem__, map(slice, starts.tolist(), ends))))
+            else:  # a word with spaces inside
+                self.known.update(zip(group, (found.tobytes() for found in self.ids([" " + word for word in group]))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        for text in texts:
-            words = WORD_START.split(text) if RUN_WITH_SPACE.search(text) else text.split(" ")
-            words = [words[0], *(" " + word for word in words[1:])]
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            new = list(set(words).difference(self.known))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, words))
+        split = [WORD_START.split(text) if RUN_WITH_SPACE.search(text) else text.split(" ") for text in texts]
+        first = self.ids([words.pop(0) for words in split])
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        self.learn(list(set().union(*split).difference(self.known)))
+        return [start.tobytes() + b"".join(map(self.known.__getitem__, words)) for start, words in zip(first, split)]
 
 
 @lru_cache(maxsize=2)

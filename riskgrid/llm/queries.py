@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm import packing, quality, toxicity
+from riskgrid.llm import near_duplicates, packing, quality, toxicity
 from riskgrid.llm.storage import fold
 
 
@@ -44,3 +44,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.token_pieces(read(spark, tables_dir, "documents"), tokenizer_file(), length=2048)
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(digests, capacity=2048)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose two-word shingles agree to 80 % or more."""
+    return near_duplicates.near_duplicate_groups(read(spark, tables_dir, "documents"), width=2, percent=80)

@@ -56,3 +56,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training, ma
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     return (docs.where(F.col("text").isNotNull()).select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id").select("text", "label"))
+
+
+def only_keys(df: DataFrame, keys: DataFrame, key: str, broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``keys``, a table of distinct numbers.
+
+    Up to ``broadcast_rows`` keys (8 bytes each) are broadcast, which leaves the
+    rows of ``df`` in place; more keys take a shuffled join.
+    """
+    few = keys.count() <= broadcast_rows
+    return df.join(F.broadcast(keys) if few else keys, key, "left_semi")
