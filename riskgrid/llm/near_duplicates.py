@@ -100,7 +100,49 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * shared >= percent * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b"))
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 2, percent: int = 80) -> DataFrame:
+def open_pairs(members: DataFrame) -> DataFrame:
+    """Buckets that still hold documents of different groups: their largest group, the number of
+    documents outside it, and the number of pairs across groups."""
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    total, alike = F.sum("n"), F.sum(F.col("n") * F.col("n"))
+    return (sizes.groupBy("bucket").agg(F.max_by("component", "n").alias("main"), (total - F.max("n")).alias("others"),
+                                        ((total * total - alike) / 2).cast("long").alias("pairs"))
+            .where("pairs > 0"))
+
+
+def leader_pairs(members: DataFrame) -> DataFrame:
+    """Every document of a bucket beside the bucket's smallest id, if they are in different groups."""
+    leaders = members.groupBy("bucket").agg(F.min(F.struct("id", "component", "size")).alias("leader"))
+    return (members.join(leaders, "bucket").where(F.col("component") != F.col("leader.component"))
+            .select(F.col("leader.id").alias("a"), F.col("id").alias("b"), F.col("leader.size").alias("a_size"),
+                    F.col("size").alias("b_size")))
+
+
+def remaining_pairs(members: DataFrame, chunk: int = 50) -> DataFrame:
+    """Every pair of documents that shares a bucket and is in different groups, once.
+
+    The documents outside a bucket's largest group meet the bucket in lists of
+    about ``chunk``, and a pair counts only in the first bucket that both share,
+    so pairs are made once and none inside a group.
+    """
+    own = members.groupBy("id").agg(F.collect_list("bucket").alias("own"))
+    members = members.join(own, "id")
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("others") / chunk))
+    lists = (members.where(F.col("component") != F.col("main")).groupBy("bucket", part.alias("part"))
+             .agg(F.collect_list(F.struct("id", "component", "size", "own")).alias("others")))
+
+    def counts(x):
+        return ((x["component"] != F.col("component"))
+                & ((F.col("component") == F.col("main")) | (F.col("id") < x["id"]))
+                & (F.array_min(F.array_intersect(F.col("own"), x["own"])) == F.col("bucket")))
+
+    return (members.drop("others").join(lists, "bucket")
+            .select("id", "size", F.explode(F.filter("others", counts)).alias("other"))
+            .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b"),
+                    F.col("size").alias("a_size"), F.col("other.size").alias("b_size")))
+
+
+def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Documents linked by the Jaccard similarity of their word shingles, as connected groups.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable by
@@ -109,54 +151,48 @@ def near_duplicate_groups(docs: DataFrame, width: int = 2, percent: int = 80) ->
     none, each keep a row of their own.
 
     Documents with equal sets are first reduced to the one with the smallest id.
-    In each band bucket every document is compared with the bucket's leader, the
-    smallest id. While buckets still hold documents of different groups, and too
-    many for comparing them pair by pair, the leaders step back and the next
-    smallest ids lead. So a bucket of n near copies takes about n comparisons
-    and no pair of candidates goes unchecked. With 32 bands of 5 rows a pair at
-    80 % misses all buckets with a probability of 3 in a million.
+    In each band bucket every document is then compared with the bucket's leader,
+    the smallest id, so a bucket of n near copies takes n comparisons. While
+    leaders still join groups, the next smallest ids lead in turn. At the end
+    every pair that shares a bucket and is in different groups is compared, so no
+    candidate goes unchecked. With 32 bands of 5 rows a pair at 80 % misses all
+    buckets with a probability of 3 in a million.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
     signed = work.keep(signatures(docs, width))
-    classes = (signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-               .groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id")))
-    classes = work.keep(classes)
-    leaders_only = signed.join(classes.select(F.col("id").alias("doc_id"), "set_key"), ["doc_id", "set_key"])
-    members = leaders_only.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id")).distinct()
+    classes = work.keep(signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+                        .groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id")))
+    firsts = signed.join(classes.select(F.col("id").alias("doc_id"), "set_key"), ["doc_id", "set_key"])
+    members = firsts.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"),
+                            F.col("n_shingles").alias("size")).distinct()
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = work.keep(members.join(shared, "bucket").withColumn("component", F.col("id")))
     involved = members.select(F.col("id").alias("doc_id")).distinct()
     sets = work.keep(full_sets(only_keys(docs, involved, "doc_id"), width).dropDuplicates(["id"]))
-    budget = 4 * involved.count()
-    links, everything = None, False
+    enough = 10 * sets.count()
+    links, groups, before, left = None, None, None, None
     while not members.isEmpty():
-        if everything:
-            other = members.select("bucket", F.col("id").alias("a"), F.col("component").alias("a_component"))
-            pairs = (members.withColumnRenamed("id", "b").join(other, "bucket")
-                     .where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("component"))))
-        else:
-            first = members.groupBy("bucket").agg(F.min(F.struct("id", "component")).alias("first"))
-            pairs = (members.withColumnRenamed("id", "b").join(first, "bucket")
-                     .where(F.col("component") != F.col("first.component")).withColumn("a", F.col("first.id")))
-        found = work.keep(similar_pairs(pairs.select("a", "b").distinct(), sets, percent))
+        last = left is not None and (left <= enough or 2 * left > before)
+        pairs = remaining_pairs(members) if last else leader_pairs(members)
+        pairs = (pairs.where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
+                 .select("a", "b").distinct())
+        found = work.keep(similar_pairs(pairs, sets, percent))
         links = found if links is None else links.unionByName(found)
-        groups = connected_components(links, work)
-        if everything:
+        groups = work.keep(connected_components(links, work))
+        if last:
             break
-        members = (members.join(first.select("bucket", F.col("first.id").alias("led")), "bucket")
-                   .where(F.col("id") != F.col("led")).select("bucket", "id")
+        leaders = members.groupBy("bucket").agg(F.min("id").alias("led"))
+        members = (members.join(leaders, "bucket").where(F.col("id") != F.col("led")).drop("component")
                    .join(groups.withColumnRenamed("node", "id"), "id", "left")
-                   .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-        sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        open_buckets = (sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("alike"))
-                        .where(F.col("n") * F.col("n") > F.col("alike")))
-        members = work.keep(members.join(open_buckets.select("bucket", (F.col("n") * F.col("n") - F.col("alike")).alias("pairs")),
-                                         "bucket"))
-        left = members.select("bucket", "pairs").distinct().agg(F.sum("pairs")).first()[0] or 0
-        everything, members = left <= 2 * budget, members.drop("pairs")
-    component = F.col("id") if links is None else F.coalesce("component", "id")
-    named = classes if links is None else classes.join(groups.withColumnRenamed("node", "id"), "id", "left")
-    named = named.select("set_key", "n_shingles", component.alias("component_id"))
+                   .select("bucket", "id", "size", F.coalesce("component", "id").alias("component")))
+        crossing = work.keep(open_pairs(members))
+        members = work.keep(members.join(crossing.drop("pairs"), "bucket"))
+        before, left = left, crossing.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
+        before = 4 * left if before is None else before
+    named = classes.select("set_key", "n_shingles", F.col("id").alias("component_id"))
+    if groups is not None:
+        named = (classes.join(groups.withColumnRenamed("node", "id"), "id", "left")
+                 .select("set_key", "n_shingles", F.coalesce("component", "id").alias("component_id")))
     return (signed.drop("bands").join(named, ["set_key", "n_shingles"], "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id",

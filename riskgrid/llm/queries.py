@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrid.llm import near_duplicates, packing, quality, toxicity
+from riskgrid.llm.decontamination import find_benchmark_passages
+from riskgrid.llm.embedding_links import link_embeddings
+from riskgrid.llm.licenses import find_licenses
+from riskgrid.llm.line_dedup import remove_repeated_lines
 from riskgrid.llm.storage import fold
+from riskgrid.llm.url_filters import UrlRule, judge_urls
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -49,3 +54,32 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose two-word shingles agree to 80 % or more."""
     return near_duplicates.near_duplicate_groups(read(spark, tables_dir, "documents"), width=2, percent=80)
+
+
+URL_RULES = [UrlRule("allow", "com"), UrlRule("block", "example.com", "/en/"), UrlRule("allow", "www.example.com", "/en/"),
+             UrlRule("block", "net", "/es/"), UrlRule("block", "net", "/fr/")]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of every crawled page."""
+    return judge_urls(read(spark, tables_dir, "pages"), URL_RULES)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or with other numbers, names or units."""
+    return find_benchmark_passages(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices found in the documents."""
+    return find_licenses(read(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the lines that resemble earlier ones."""
+    return remove_repeated_lines(read(spark, tables_dir, "documents")).select("doc_id", "text", "n_removed")
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of near-equal embeddings within each label."""
+    return link_embeddings(read(spark, tables_dir, "embeddings"), cosine=0.93)

@@ -20,19 +20,19 @@ class Workspace:
     def __init__(self, spark, purpose: str):
         self.spark = spark
         self.root = scratch_path(spark, purpose)
-        self.paths: dict[int, str] = {}
+        self.paths: list[str] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
         path = f"{self.root}/{len(self.paths)}"
         df.write.parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
-        self.paths[id(table)] = path
+        self.paths.append(path)
         table.workspace_path = path
         return table
 
     def drop(self, table: DataFrame) -> None:
         path = table.workspace_path
-        if path in self.paths.values():
+        if path in self.paths:
             where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
             where.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(where, True)
 
