@@ -16,6 +16,7 @@ from riskgrid.llm.decontamination import find_benchmark_passages
 from riskgrid.llm.embedding_links import link_embeddings
 from riskgrid.llm.licenses import find_licenses
 from riskgrid.llm.line_dedup import remove_repeated_lines
+from riskgrid.llm.repeated_passages import remove_repeated_passages
 from riskgrid.llm.storage import fold
 from riskgrid.llm.url_filters import UrlRule, judge_urls
 
@@ -83,3 +84,10 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of near-equal embeddings within each label."""
     return link_embeddings(read(spark, tables_dir, "embeddings"), cosine=0.93)
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest of every document's bytes after removal of the passages of 400 bytes that repeat anywhere."""
+    left = remove_repeated_passages(read(spark, tables_dir, "documents"), size=400)
+    return left.select("doc_id", (F.length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
