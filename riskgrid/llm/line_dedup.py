@@ -113,7 +113,10 @@ def similar_enough(percent: int, shared: Column) -> Column:
 def repeated_classes(classes: DataFrame, texts: DataFrame, rarity: np.ndarray, percent: int, width: int,
                      work: Workspace) -> DataFrame:
     """set_key of the line sets that resemble one whose first line comes earlier."""
-    members = classes.select("set_key", "first", "size", F.posexplode("shingles").alias("at", "shingle"))
+    listed = classes.select("set_key", "size", F.posexplode("shingles").alias("at", "shingle"))
+    shared = listed.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    members = work.keep(listed.join(shared, "shingle"))  # a list of one has no pair
+    members = work.keep(members.join(classes.select("set_key", "first"), "set_key"))
     side = {x: members.select("shingle", *[F.col(c).alias(f"{x}_{c}") for c in ("set_key", "first", "size", "at")]) for x in "ab"}
 
     def compared(pairs: DataFrame) -> DataFrame:
