@@ -20,7 +20,7 @@ from riskgrid.llm.storage import Workspace, only_keys
 from riskgrid.llm.suffix_array import permuted_prefixes, suffix_array
 
 GRAM = 32
-BLOCK = 1000
+BLOCK = 600
 SEPARATOR = 0xFF  # no byte of UTF-8
 SPANS = "array<struct<first:long,last:long>>"
 
@@ -98,7 +98,7 @@ def partly_repeated(pieces: DataFrame, size: int) -> DataFrame:
             for part in (batch.slice(at, BLOCK) for at in range(0, batch.num_rows, BLOCK)):
                 held.append(part)
                 count += part.num_rows
-                if count >= 2 * BLOCK:  # the last group may go on in the next batch
+                if count >= BLOCK:  # the last group may go on in the next batch
                     rows = pa.Table.from_batches(held)
                     same = np.logical_and.reduce([rows.column(c).to_numpy() == rows.column(c)[-1].as_py() for c in group])
                     whole = int(np.flatnonzero(same)[0])
@@ -142,7 +142,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 400) -> DataFrame:
     occurrence goes, the first included. Null texts count as empty. Repeated rows
     are copies of one another, so their long passages go.
 
-    Segments that share a very common anchor are compared in blocks of about 1000,
+    Segments that share a very common anchor are compared in blocks of about 600,
     two by two, so no task holds all of them.
     """
     work = Workspace(docs.sparkSession, "repeated-passages")

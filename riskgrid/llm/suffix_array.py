@@ -6,7 +6,7 @@ import numpy as np
 
 from riskgrid.llm.hashing import SpanHashes
 
-LARGEST_ALPHABET = 1024
+LARGEST_ALPHABET = 256
 
 
 def increasing(text: np.ndarray) -> np.ndarray:
