@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrid.plans.context import RiskData
-from riskgrid.sources.sinks import RunPublisher, read_published
+from riskgrid.sources.sinks import RunPublisher, read_published, read_table
 
 FACT, WEEKLY, QUEUE = "fact_orders_enriched", "fact_user_risk_weekly", "investigation_queue"
 
@@ -33,8 +33,7 @@ def run_batch(data: RiskData, output_root: str, queue_format: str = "csv") -> Da
     written = {
         FACT: fact.count(),
         WEEKLY: spark.read.parquet(pub.table_path(WEEKLY)).count(),
-        QUEUE: (spark.read.option("header", True).csv(pub.table_path(QUEUE)) if queue_format == "csv"
-                else spark.read.format(queue_format).load(pub.table_path(QUEUE))).count(),
+        QUEUE: read_table(spark, pub.table_path(QUEUE), queue_format).count(),
     }
     pub.commit({**read_counts, **written})
     rows = [(name, int(n)) for name, n in {**read_counts, **written}.items()]
@@ -58,12 +57,6 @@ def refresh_fact(data: RiskData, fact_root: str) -> DataFrame:
     return read_published(spark, fact_root, FACT)
 
 
-def changed_orders(previous: DataFrame, refreshed: DataFrame) -> DataFrame:
-    """Orders whose score, band or reasons differ between two facts (new orders included)."""
-    cols = ["order_id", "risk_score", "risk_band", "top_risk_reasons"]
-    return refreshed.select(*cols).exceptAll(previous.select(*cols)).select("order_id").distinct()
-
-
 def published_fact(spark: SparkSession, fact_root: str) -> DataFrame:
     return read_published(spark, fact_root, FACT).select(
         "order_id", "risk_score", "risk_band", "top_risk_reasons", F.col("week_start").cast("date"))

@@ -79,11 +79,6 @@ def quarantine_summary(raw_orders: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("gross_amount"), F.lit(0.0)).alias("gross_amount")))
 
 
-def scorable_orders(raw_orders: DataFrame) -> DataFrame:
-    """Raw order rows with no quarantine reason, for runs that set bad rows aside."""
-    return raw_orders.where(F.size(_quarantine_reasons()) == 0)
-
-
 def load_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, null keys, distinct keys and repeated rows per raw input table.
 

@@ -47,6 +47,8 @@ def hold_threshold_sweep(fact: DataFrame, outcomes: DataFrame,
                   F.sum(F.when(held, F.col("clears")).otherwise(0)).cast("bigint").alias("fp"),
                   F.sum(F.when(~held, F.col("clears")).otherwise(0)).cast("bigint").alias("tn"),
                   F.sum(F.when(held, F.col("fraud_gross")).otherwise(0.0)).alias("loss_covered")))
+    every = fact.sparkSession.createDataFrame([(int(x),) for x in thresholds], "threshold int")
+    swept = every.join(swept, "threshold", "left").fillna(0)  # an empty fact has its rows too
     precision = F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).cast("double")
     fpr = F.try_divide(F.col("fp"), F.col("fp") + F.col("tn")).cast("double")
     return (swept.withColumn("precision", precision).withColumn("fpr", fpr)

@@ -99,7 +99,7 @@ def risk_kpis(fact: DataFrame) -> DataFrame:
 
 def business_kpis(orders: DataFrame, refund_totals: DataFrame, rto: DataFrame, failures: DataFrame,
                   queue: DataFrame) -> DataFrame:
-    """One row of business indicators over clean orders."""
+    """One row of business indicators over clean orders; rates are null when there are none."""
     queued = queue.select("order_id").distinct().withColumn("_queued", F.lit(1))
     df = (orders.select("order_id", "payment_method", "coupon_id")
           .join(refund_totals.select("order_id", "refund_amount"), "order_id", "left")
@@ -110,13 +110,13 @@ def business_kpis(orders: DataFrame, refund_totals: DataFrame, rto: DataFrame, f
     n = F.count("*")
     return df.agg(
         n.alias("orders"),
-        (F.count("refund_amount") / n).alias("refund_rate"),
+        F.try_divide(F.count("refund_amount"), n).alias("refund_rate"),
         F.coalesce(F.sum("refund_amount"), F.lit(0.0)).alias("refund_amount"),
         F.try_divide(F.count(F.when(cod & F.col("_rto").isNotNull(), 1)), F.count(F.when(cod, 1)))
         .cast("double").alias("cod_rto_rate"),
-        (F.count(F.when(F.col("coupon_id") != "NO_COUPON", 1)) / n).alias("coupon_use_rate"),
-        (F.count("_failed") / n).alias("payment_failure_rate"),
-        (F.count("_queued") / n).alias("suspicious_order_rate"))
+        F.try_divide(F.count(F.when(F.col("coupon_id") != "NO_COUPON", 1)), n).alias("coupon_use_rate"),
+        F.try_divide(F.count("_failed"), n).alias("payment_failure_rate"),
+        F.try_divide(F.count("_queued"), n).alias("suspicious_order_rate"))
 
 
 def signal_prevalence(fact: DataFrame) -> DataFrame:

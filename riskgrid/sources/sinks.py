@@ -1,7 +1,7 @@
 """Table sinks.
 
-``write_csv`` and ``write_parquet`` overwrite a single output in place, the way
-a one-off export is written. ``RunPublisher`` writes a set of outputs so that
+``write_csv`` overwrites a single output in place, the way a one-off export is
+written. ``RunPublisher`` writes a set of outputs so that
 readers only ever see a complete set: each run writes into its own folder and
 becomes visible by writing its commit marker last. A stopped run leaves no
 marker, so the previous outputs stay current and intact; a rerun writes a new
@@ -32,11 +32,12 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     _csv_options(df.write.mode("overwrite"), header).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def read_table(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """Read an output back; CSV values may hold quotes and line breaks."""
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
+    return reader.load(path)
 
 
 def new_run_id() -> str:
@@ -95,7 +96,4 @@ def read_published(spark: SparkSession, root: str, table: str, fmt: str = "parqu
     run_id = latest_committed_run(spark, root)
     if run_id is None:
         raise FileNotFoundError(f"no committed run under {root}")
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    return reader.load(f"{root.rstrip('/')}/runs/{run_id}/{table}")
+    return read_table(spark, f"{root.rstrip('/')}/runs/{run_id}/{table}", fmt)

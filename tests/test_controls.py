@@ -110,3 +110,9 @@ def test_experiment_windows_and_relative_change(spark):
     assert got["control"].orders == 2 and got["control"].metric == 1.0
     assert got["treatment"].orders == 2 and got["treatment"].metric == 0.5
     assert got["treatment"].relative_change == pytest.approx(-0.5) and got["treatment"].success == 1
+
+
+def test_hold_threshold_sweep_of_no_orders_keeps_its_rows(spark):
+    fact = spark.createDataFrame([], "order_id string, risk_score int, gross_amount double")
+    rows = controls.hold_threshold_sweep(fact, spark.createDataFrame([], "order_id string, is_fraud int")).collect()
+    assert rows and all((r.held, r.loss_covered, r.precision) == (0, 0.0, None) for r in rows)
