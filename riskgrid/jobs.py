@@ -411,7 +411,7 @@ def fraud_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- batch run -------------------------------------------------------------
 
 def order_risk_batch_run(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
-    """Run the whole batch job and publish its three outputs.
+    """Run the whole batch job and publish its outputs.
 
     ``output_root`` defaults to a new folder under the session's checkpoint
     folder. Returns rows read (users, sessions, shop_orders) and rows written.

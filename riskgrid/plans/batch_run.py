@@ -15,29 +15,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskgrid.plans.cleaning import data_quality_report, quarantine_orders
 from riskgrid.plans.context import RiskData
+from riskgrid.plans.marts import evidence_queue
 from riskgrid.sources.sinks import RunPublisher, read_published, read_table
 
 FACT, WEEKLY, QUEUE = "fact_orders_enriched", "fact_user_risk_weekly", "investigation_queue"
 
 
-def run_batch(data: RiskData, output_root: str, queue_format: str = "csv") -> DataFrame:
-    """Build and publish the three outputs; return rows read and written per table."""
-    spark = data.spark
+def run_batch(data: RiskData, output_root: str, queue_format: str = "csv", csv_copies: bool = False) -> DataFrame:
+    """Build and publish all outputs of a run; return rows read and written per main table.
+
+    Beside the fact, the user-week fact and the queue, a run publishes the clean
+    users, sessions and orders, the quarantined order rows, the data-quality report
+    and the evidence sheet (CSV). With ``csv_copies`` the two facts are published
+    as CSV too, under their names with the ending ``_csv``.
+    """
+    spark, raw = data.spark, data.raw
     pub = RunPublisher(spark, output_root)
-    read_counts = {name: data.raw[name].count() for name in ("users", "sessions", "shop_orders")}
-    pub.write(FACT, data.fact, partition_by=["week_start"])
-    fact = spark.read.parquet(pub.table_path(FACT))
-    pub.write(WEEKLY, data.weekly(fact))
-    pub.write(QUEUE, data.queue(fact), fmt=queue_format)
-    written = {
-        FACT: fact.count(),
-        WEEKLY: spark.read.parquet(pub.table_path(WEEKLY)).count(),
-        QUEUE: read_table(spark, pub.table_path(QUEUE), queue_format).count(),
-    }
-    pub.commit({**read_counts, **written})
-    rows = [(name, int(n)) for name, n in {**read_counts, **written}.items()]
-    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+    def publish(name: str, df: DataFrame, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
+        return read_table(spark, pub.write(name, df, fmt, partition_by), fmt)
+
+    run = RiskData(spark, raw)  # what follows reads the written clean tables
+    run.users = publish("users_clean", data.users)
+    run.sessions = publish("sessions_clean", data.sessions)
+    run.orders = publish("orders_clean", data.orders)
+    fact = publish(FACT, run.fact.hint("rebalance", "week_start"), partition_by=["week_start"])
+    weekly = publish(WEEKLY, run.weekly(fact))
+    queue = publish(QUEUE, run.queue(fact), queue_format)
+    publish("evidence_queue", evidence_queue(fact), "csv")
+    publish("order_quarantine", quarantine_orders(raw["shop_orders"]))
+    publish("data_quality_report", data_quality_report(
+        raw["users"], raw["sessions"], raw["shop_orders"], raw["order_items"], raw["payments"], raw["refunds"],
+        raw["coupons"], raw["products"], run.orders))
+    if csv_copies:
+        publish(f"{FACT}_csv", fact, "csv")
+        publish(f"{WEEKLY}_csv", weekly, "csv")
+    tables = {**{name: raw[name] for name in ("users", "sessions", "shop_orders")}, FACT: fact, WEEKLY: weekly, QUEUE: queue}
+    counts = {name: table.count() for name, table in tables.items()}
+    pub.commit(counts)
+    return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
 
 
 def refresh_fact(data: RiskData, fact_root: str) -> DataFrame:
@@ -51,7 +69,7 @@ def refresh_fact(data: RiskData, fact_root: str) -> DataFrame:
     """
     spark = data.spark
     pub = RunPublisher(spark, fact_root)
-    pub.write(FACT, data.fact, partition_by=["week_start"])
+    pub.write(FACT, data.fact.hint("rebalance", "week_start"), partition_by=["week_start"])
     fact = spark.read.parquet(pub.table_path(FACT))
     pub.commit({FACT: fact.count()})
     return read_published(spark, fact_root, FACT)

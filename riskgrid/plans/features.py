@@ -10,6 +10,8 @@ and splits skewed join partitions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from riskgrid.functions.columns import (
     city_tier, days_since, effective_discount_pct, flag, late_night, week_start,
 )
 from riskgrid.operators.quantiles import approx_quantiles, exact_quantiles, quantile_row
+from riskgrid.sources.readers import ABSENT
 
 BASE_COLUMNS = ["order_id", "user_id", "session_id", "coupon_id", "signup_ts", "user_type", "device_type",
                 "channel", "ip_address", "user_agent", "discount_pct"]
@@ -56,8 +59,7 @@ def attach_user_session(rows: DataFrame, users: DataFrame, sessions: DataFrame)
             .select(*order_cols, *USER_COLUMNS, *SESSION_COLUMNS, "discount_pct"))
 
 
-def check_collisions(orders: DataFrame) -> None:
-    added = USER_COLUMNS + SESSION_COLUMNS + ["discount_pct"]
+def check_collisions(orders: DataFrame, added: Sequence[str] = (*USER_COLUMNS, *SESSION_COLUMNS, "discount_pct")) -> None:
     clash = sorted(set(added) & set(orders.columns))
     if clash:
         raise ColumnCollisionError(f"order columns collide with enrichment columns: {', '.join(clash)}")
@@ -200,7 +202,11 @@ def tier_column(df: DataFrame) -> DataFrame:
 
 
 def new_user_columns(df: DataFrame) -> DataFrame:
-    """new_user_flag by recorded type; days_since_signup and new_by_age_flag by account age."""
-    return (df.withColumn("new_user_flag", flag(F.col("user_type") == "new"))
-            .withColumn("days_since_signup", days_since(F.col("signup_ts"), F.col("order_ts")))
-            .withColumn("new_by_age_flag", flag(F.col("days_since_signup") <= 7)))
+    """new_user_flag by recorded type; days_since_signup and new_by_age_flag by account age.
+
+    Where the user table has no column user_type, the account age decides new_user_flag too.
+    """
+    untyped = ABSENT in df.schema["user_type"].metadata
+    return (df.withColumn("days_since_signup", days_since(F.col("signup_ts"), F.col("order_ts")))
+            .withColumn("new_by_age_flag", flag(F.col("days_since_signup") <= 7))
+            .withColumn("new_user_flag", F.col("new_by_age_flag") if untyped else flag(F.col("user_type") == "new")))

@@ -10,6 +10,7 @@ order's features.
 from __future__ import annotations
 
 import datetime as _dt
+import sys
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
@@ -19,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgrid.operators.dedup import keep_earliest
+from riskgrid.session import scratch_path
 
+LARGEST = sys.float_info.max
 TRAIN_BEFORE = _dt.datetime(2024, 3, 11)
 
 NUMERIC_FEATURES = (
@@ -35,14 +38,14 @@ CATEGORICAL_FEATURES = ("payment_method", "shipping_city_tier", "channel", "devi
 
 
 def order_features(fact: DataFrame) -> DataFrame:
-    """One row per distinct order with numeric, finite feature columns."""
+    """One row per distinct order with numeric, finite feature columns; infinities become the largest numbers."""
     orders = keep_earliest(fact, "order_id", "ingested_ts")
     age = F.timestamp_diff("HOUR", F.col("signup_ts"), F.col("order_ts")) / 24.0
     out = orders.withColumn("account_age_days", age)
     for c in NUMERIC_FEATURES:
         v = F.col(c).cast("double")
         out = out.withColumn(c, F.when(F.isnan(v) | v.isNull(), F.lit(0.0))
-                             .otherwise(F.least(F.greatest(v, F.lit(-1e9)), F.lit(1e9))))
+                             .otherwise(F.least(F.greatest(v, F.lit(-LARGEST)), F.lit(LARGEST))))
     for c in CATEGORICAL_FEATURES:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit("(none)")))
     return out
@@ -50,17 +53,23 @@ def order_features(fact: DataFrame) -> DataFrame:
 
 def fraud_model_scores(fact: DataFrame, outcomes: DataFrame, train_before: _dt.datetime = TRAIN_BEFORE,
                        seed: int = 7) -> DataFrame:
-    """fraud_probability in [0, 1] for every distinct order of the fact."""
-    features = order_features(fact)
+    """fraud_probability in [0, 1] for every distinct order of the fact.
+
+    The features are written to the checkpoint folder once; training and scoring read them from there.
+    """
+    spark, path = fact.sparkSession, scratch_path(fact.sparkSession, "fraud-features")
+    order_features(fact).select("order_id", "order_ts", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES).write.parquet(path)
+    features = spark.read.parquet(path)
     labels = outcomes.select("order_id", F.col("is_fraud").cast("double").alias("label"))
     train = (features.join(labels, "order_id", "inner")
              .where(F.col("order_ts") < F.lit(train_before)))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
-    assembler = VectorAssembler(inputCols=list(NUMERIC_FEATURES) + [f"{c}__idx" for c in CATEGORICAL_FEATURES],
+    indexed = [f"{c}__idx" for c in CATEGORICAL_FEATURES]
+    indexer = StringIndexer(inputCols=list(CATEGORICAL_FEATURES), outputCols=indexed, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *indexed],
                                 outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, stepSize=0.1,
                         subsamplingRate=0.8, maxBins=64, seed=seed)
-    model = Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
+    model = Pipeline(stages=[indexer, assembler, gbt]).fit(train)
     scored = model.transform(features)
     p = vector_to_array(F.col("probability"))[1]
     return scored.select("order_id", F.least(F.greatest(F.coalesce(p, F.lit(0.0)), F.lit(0.0)), F.lit(1.0))

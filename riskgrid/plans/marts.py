@@ -40,12 +40,11 @@ def enrich_orders(orders: DataFrame, users: DataFrame, sessions: DataFrame, coup
     per-category results are broadcast once adaptive execution has measured
     them.
     """
-    feat.check_collisions(orders)
+    feat.check_collisions(orders, [*FACT_FEATURE_COLUMNS, "days_since_signup", "new_by_age_flag"])
     rows = feat.order_coupon_rows(orders, coupons)
     stats = feat.item_stats(order_items)
     thresholds = feat.outlier_values(rows.select("order_id", "gross_amount").join(stats, "order_id", "left"))
-    added = set(feat.USER_COLUMNS + feat.SESSION_COLUMNS + ["discount_pct"])
-    extras = [c for c in orders.columns if c not in ORDER_COLUMNS and c not in added]
+    extras = [c for c in orders.columns if c not in ORDER_COLUMNS]
     df = (rows.join(stats, "order_id", "left")
           .join(feat.top_category(order_items, products), "order_id", "left")
           .join(feat.payment_failures(payments), "order_id", "left"))

@@ -21,6 +21,10 @@ CSV_NULL_TOKENS = (
 )
 
 
+# Marks, in a column's metadata, that the input has no such column.
+ABSENT = "absent"
+
+
 class MissingColumnError(ValueError):
     """A raw input lacks a column the jobs need."""
 
@@ -37,7 +41,7 @@ def conform(df: DataFrame, table: str, keep_extra: bool = False) -> DataFrame:
         if field.name in present:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name, metadata={ABSENT: True}))
     if keep_extra:
         declared = {f.name for f in schema.fields}
         cols.extend(F.col(c) for c in df.columns if c not in declared)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +86,9 @@ def latest_committed_run(spark: SparkSession, root: str) -> str | None:
     try:
         markers = spark.read.schema("run_id string, table_name string, rows bigint").json(
             f"{root.rstrip('/')}/commits/*")
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = markers.agg(F.max("run_id").alias("run_id")).first()
     return row["run_id"] if row else None
