@@ -89,6 +89,9 @@ def partly_repeated(pieces: DataFrame, size: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(rows: pa.Table) -> pa.RecordBatch:
+            # A segment dealt to several of these groups must not meet itself.
+            keys = np.stack([rows.column("anchor").to_numpy(), rows.column("content").to_numpy()])
+            rows = rows.take(np.unique(keys, axis=1, return_index=True)[1])
             spans = [runs(x) for x in repeated_windows(rows.column("bytes").to_pylist(), size)]
             return pa.RecordBatch.from_arrays([rows.column("anchor").combine_chunks(), rows.column("content").combine_chunks(),
                                                pa.array(spans, kind)], names=["anchor", "content", "spans"])

@@ -13,7 +13,7 @@ from riskgrid.llm.line_dedup import remove_repeated_lines
 from riskgrid.llm.near_duplicates import near_duplicate_groups
 from riskgrid.llm.packing import best_two_fit
 from riskgrid.llm.quality import score_quality
-from riskgrid.llm.repeated_passages import remove_repeated_passages
+from riskgrid.llm.repeated_passages import partly_repeated, remove_repeated_passages
 from riskgrid.llm.suffix_array import permuted_prefixes, suffix_array
 from riskgrid.llm.toxicity import score_toxicity
 from riskgrid.llm.url_filters import UrlRule, judge_urls
@@ -70,6 +70,14 @@ def test_repeated_passages_match_brute_force(spark):
     assert {r.doc_id: (bytes(r.kept), r.n_removed) for r in got} == want
 
 
+def test_segments_in_several_groups_do_not_match_themselves(spark):
+    dealt = [(1, 0, 0, i) for i in range(400)] + [(1, 0, 1, i) for i in range(800)] + [(1, 1, 1, i) for i in range(400, 800)]
+    rows = [(*row, random.Random(row[-1]).randbytes(40)) for row in dealt + [(2, 0, 0, i) for i in range(800, 1500)]]
+    pieces = spark.createDataFrame(rows, "anchor long, low long, high long, content long, bytes binary").coalesce(1)
+    found = partly_repeated(pieces.sortWithinPartitions("anchor", "low", "high"), size=20).collect()
+    assert {r.content for r in found} == set(range(1500)) and not any(r.spans for r in found)
+
+
 def test_suffix_array_and_prefixes():
     rng = np.random.default_rng(5)
     for _ in range(200):
