@@ -11,19 +11,47 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Notices and standard header texts of common licenses: (license, text).
+GNU = [("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Library General", "2"), ("LGPL", "Lesser General", "2.1"),
+       ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3")]
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def gnu_notices() -> list[tuple[str, str]]:
+    """Notices of the GNU licenses, with and without a version."""
+    found = []
+    for short, name, version in GNU:
+        full = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+        header = "redistribute it and/or modify it under the terms of the [GNU {} Public License] as published by the Free Software Foundation"
+        found += [(full, f"This work is licensed under the [GNU {name} Public License, version {version}]."),
+                  (full, f"under the [GNU {name} Public License, version {version}]"),
+                  (full, f"under the [GNU {name} Public License v{version}]"),
+                  (full, f"{header.format(name)}, either [version {version}] of the License"),
+                  (short, header.format(name)), (short, f"licensed under the [GNU {name} Public License]")]
+    return list(dict.fromkeys(found))
+
+
+def creative_commons_notices() -> list[tuple[str, str]]:
+    found = []
+    for code, name in CREATIVE_COMMONS.items():
+        for version, scope in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+            found += [(f"CC-{code}-{version}", f"This work is licensed under a [Creative Commons {name} {version}] {scope} License."),
+                      (f"CC-{code}-{version}", f"under the [Creative Commons {name} {version}] {scope} License"),
+                      (f"CC-{code}-{version}", f"Licensed under [CC {code} {version}].")]
+    return found
+
+
+# Notices and standard header texts of common licenses: (license, text). The words in
+# brackets tell a license from similar ones, so a text must hold them as they are.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    ("MIT", "Released under the [MIT License]."),
+    ("MIT", "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    ("Apache-2.0", "Licensed under the [Apache License, Version 2.0]."),
+    ("BSD", "[Redistribution and use in source and binary forms], with or without modification, are permitted "
             "provided that the following conditions are met"),
+    *gnu_notices(), *creative_commons_notices(),
 ]
 BANDS = 16
 
@@ -32,6 +60,11 @@ def notice_words(text: str) -> list[str]:
     return re.findall(r"[a-z0-9]+", text.lower())
 
 
+def distinguishing_phrases(text: str) -> list[str]:
+    """The bracketed parts of a notice, as words between single spaces."""
+    return [f" {' '.join(notice_words(part))} " for part in re.findall(r"\[(.*?)\]", text)]
+
+
 def required_words(words: list[str], share: float) -> set[str]:
     """Words of which a text must hold one to contain ``share`` of the notice's word pairs.
 
@@ -59,11 +92,11 @@ def minhash_bands(shingles: Column) -> Column:
 
 
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """notice, license, length in words, shingles and band keys of every template."""
-    rows = [(number, name, notice_words(text)) for number, (name, text) in enumerate(notices)]
-    table = spark.createDataFrame(rows, "notice int, license string, words array<string>")
+    """license, length in words, shingles, distinguishing phrases and band keys of every template."""
+    rows = [(name, notice_words(text), distinguishing_phrases(text)) for name, text in notices]
+    table = spark.createDataFrame(rows, "license string, words array<string>, phrases array<string>")
     table = table.withColumn("shingles", F.array_distinct(pair_hashes(F.col("words"))))
-    return table.select("notice", "license", F.size("words").alias("length"), "shingles",
+    return table.select("license", F.size("words").alias("length"), "shingles", "phrases",
                         F.explode(minhash_bands(F.col("shingles"))).alias("band"))
 
 
@@ -82,7 +115,10 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, sha
     """(doc_id, license, containment, word): the license notices in each document, one row for each license.
 
     A notice is found where a window of the text holds at least ``share`` of its
-    distinct two-word shingles; ``word`` is the first such window's position.
+    distinct two-word shingles and all words in the notice's brackets, in their
+    order; ``word`` is the first such window's position. Where several notices
+    have their first bracket at one place of the text, the one with the longest
+    bracketed phrases counts, so a version is preferred to none.
     Case and punctuation don't count. Windows are a quarter longer than the
     notice and start at every quarter of its length, so each occurrence lies
     within one. Such a window is at least 0.64 similar to the notice, and with 16
@@ -99,14 +135,21 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, sha
     templates = F.broadcast(notice_table(docs.sparkSession, notices))  # as large as the list of notices
     words = F.split(F.lower("text"), "[^a-z0-9]+")
     found = (docs.where(F.col("text").rlike(f"(?i)(?<![a-z0-9])(?:{wanted})(?![a-z0-9])"))
-             .select("doc_id", F.filter(words, lambda word: word != "").alias("words")))
+             .select("doc_id", F.xxhash64("text").alias("row"), F.filter(words, lambda word: word != "").alias("words")))
     windows = F.flatten(F.array(*[windows_around(required, length) for length, required in sorted(lengths.items())]))
-    windows = found.select("doc_id", "words", F.explode_outer(windows).alias("window"))
-    shingled = (windows.select("doc_id", "window.*", F.slice("words", F.col("window.word"), F.col("window.width")).alias("own"))
-                .select("doc_id", "length", "word", F.array_distinct(pair_hashes(F.col("own"))).alias("own")))
+    windows = found.select("doc_id", "row", "words", F.explode_outer(windows).alias("window"))
+    shingled = (windows.select("doc_id", "row", "window.*", F.slice("words", F.col("window.word"), F.col("window.width")).alias("own"))
+                .select("doc_id", "row", "length", "word", F.concat(F.lit(" "), F.array_join("own", " "), F.lit(" ")).alias("around"),
+                        F.array_distinct(pair_hashes(F.col("own"))).alias("own")))
     candidates = (shingled.where(F.size("own") > 0)
-                  .select("doc_id", "length", "word", "own", F.explode(minhash_bands(F.col("own"))).alias("band"))
+                  .select("doc_id", "row", "length", "word", "around", "own", F.explode(minhash_bands(F.col("own"))).alias("band"))
                   .join(templates, ["length", "band"]))
     held = F.size(F.array_intersect("own", "shingles")) / F.size("shingles")
-    return (candidates.select("doc_id", "license", "word", held.alias("held")).where(F.col("held") >= share)
-            .groupBy("doc_id", "license").agg(F.max("held").alias("containment"), F.min("word").cast("long").alias("word")))
+    before = F.split_part("around", F.get("phrases", F.lit(0)), F.lit(1))
+    place = F.col("word") + F.coalesce(F.size(F.split(before, " ")) - 1, F.lit(0))
+    matches = (candidates.where(F.forall("phrases", lambda phrase: F.contains(F.col("around"), phrase)))
+               .select("doc_id", "row", place.alias("place"), F.length(F.array_join("phrases", "")).alias("exact"),
+                       held.alias("held"), (-F.col("word")).alias("back"), "license").where(F.col("held") >= share))
+    best = matches.groupBy("doc_id", "row", "place").agg(F.max(F.struct("exact", "held", "back", "license")).alias("best"))
+    return (best.select("doc_id", "best.*").groupBy("doc_id", "license")
+            .agg(F.max("held").alias("containment"), F.min(-F.col("back")).cast("long").alias("word")))

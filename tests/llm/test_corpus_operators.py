@@ -128,6 +128,18 @@ def test_license_notices(spark):
     assert [(r.doc_id, r.license) for r in find_licenses(docs).collect()] == [(1, "MIT")]
 
 
+def test_similar_licenses_keep_their_names(spark):
+    work = "This work is licensed under "
+    notices = {"CC-BY-4.0": work + "a Creative Commons Attribution 4.0 International License",
+               "CC-BY-NC-4.0": work + "a Creative Commons Attribution-NonCommercial 4.0 International License",
+               "CC-BY-SA-4.0": work + "a Creative Commons Attribution-ShareAlike 4.0 International License",
+               "GPL-2.0": work + "the GNU General Public License, version 2.", "GPL-3.0": work + "the GNU General Public License, version 3.",
+               "LGPL-3.0": work + "the GNU Lesser General Public License, version 3.", "AGPL-3.0": work + "the GNU Affero General Public License, version 3.",
+               "GPL": work + "the GNU General Public License."}
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(notices.values())], "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == list(enumerate(notices))
+
+
 def test_url_rules_and_aliases(spark):
     rules = [UrlRule("block", "bad.com"), UrlRule("allow", "good.com")]
     pages = [(1, "http://WWW.bad.com/x?q", None), (2, "http://a.org/1", '<link rel="canonical" href="http://bad.com/y">'),
