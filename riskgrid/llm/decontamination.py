@@ -32,6 +32,7 @@ def marked_text(text: Column, keep_value: str = "$0") -> Column:
     """
     marks = F.contains(text, F.lit(NUMBER)) | F.contains(text, F.lit(UNIT)) | F.contains(text, F.lit(NAME))
     text = F.when(marks, F.translate(text, NUMBER + UNIT + NAME, "   ")).otherwise(text)
+    text = F.regexp_replace(text, r"\s{2,}|[^\S ]", " ")
     text = F.regexp_replace(text, NAME_PATTERN, NAME + keep_value)
     text = F.regexp_replace(text, rf"(?<=\d)\s?({UNITS})\b", f" {UNIT}{keep_value.replace('0', '1')}")
     return F.lower(F.regexp_replace(text, r"\d+", f" {NUMBER}{keep_value} "))
@@ -57,6 +58,9 @@ def template_windows(texts: DataFrame, key: str, width: int) -> DataFrame:
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: float = 0.8) -> DataFrame:
     """(doc_id, item_id, containment, changed) for every benchmark item found in a document.
 
+    Texts are compared as they are, and again in lower case, where names are plain
+    words: a copy in other letter case has other names. One of the two is enough.
+
     An item is found if a document holds at least ``share`` of its distinct
     template windows of ``width`` words, and if at the position where most of them
     lie each of the item's numbers, names and units stands for one value
@@ -66,6 +70,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int =
     texts contain nothing. Repeated rows of a doc_id count once.
     """
     work = Workspace(docs.sparkSession, "decontamination")
+    lower = F.lower("text").alias("text")
+    found = passages_in_one_form(docs.select("doc_id", "text"), benchmark, width, share, work).unionByName(
+        passages_in_one_form(docs.select("doc_id", lower), benchmark.select("item_id", lower), width, share, work))
+    return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"), F.max("changed").alias("changed"))
+
+
+def passages_in_one_form(docs: DataFrame, benchmark: DataFrame, width: int, share: float, work: Workspace) -> DataFrame:
+    """(doc_id, item_id, containment, changed) of the items found with the texts' letter case as given."""
     benchmark = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text")
     items = work.keep(with_words(benchmark, marked_text(F.col("text")), "item_words").drop("text"))
     literal = F.exists(F.slice("item_words", F.col("at") + 1, width),

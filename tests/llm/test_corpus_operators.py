@@ -122,6 +122,15 @@ def test_benchmark_with_other_parameters(spark):
     assert got == {(1, 7, False), (2, 7, True)}  # in 3 the two equal numbers differ
 
 
+def test_benchmark_in_other_letter_case_and_wrapping(spark):
+    words = prose(21, 25)
+    words[12] = "Mary"
+    item = " ".join(words)
+    docs = spark.createDataFrame([(1, item.lower()), (2, item.upper()), (3, item.replace(" Mary", "\n  Anna"))], "doc_id long, text string")
+    got = find_benchmark_passages(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.changed) for r in got} == {(1, False), (2, False), (3, True)}
+
+
 def test_license_notices(spark):
     docs = spark.createDataFrame([(1, " ".join(prose(1, 50)) + " Released under the MIT license. " + " ".join(prose(2, 50))),
                                   (2, "a license to drive"), (3, None), (4, "")], "doc_id long, text string")
