@@ -23,7 +23,7 @@ NEWLINE = 10
 
 
 def line_shingles(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and line of each run of ``width`` words within a line. Lines are counted over all texts in ``data``."""
+    """Hash and line of each run of ``width`` words within a line; fewer words make one run. Lines are counted over all texts in ``data``."""
     starts, ends = word_bounds(data, bounds)
     words = SpanHashes(LOWER_CASE[data]).of(starts, ends)
     line = np.searchsorted(line_breaks(data, bounds), starts, side="right")
@@ -32,7 +32,14 @@ def line_shingles(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.
     for k in range(width if size else 0):
         shingles = mix(shingles * np.uint64(0x9E3779B97F4A7C15) + words[k:k + size])
     within = line[:size] == line[len(line) - size:]
-    return shingles[within], line[:size][within]
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    count = np.diff(np.append(first, len(line)))
+    first, count = first[count < width], count[count < width]
+    short = count.astype(np.uint64)
+    for k in range(width - 1):
+        more = count > k
+        short[more] = mix(short[more] * np.uint64(0x9E3779B97F4A7C15) + words[first[more] + k])
+    return np.concatenate([shingles[within], short]), np.concatenate([line[:size][within], line[first]])
 
 
 def line_breaks(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -72,7 +79,7 @@ def line_sets(data: np.ndarray, bounds: np.ndarray, width: int, rarity: np.ndarr
 
 
 def sets_of_lines(docs: DataFrame, rarity: np.ndarray, percent: int, width: int, whole: bool = False) -> DataFrame:
-    """(doc, line, set_key, size, shingles) of each line with at least ``width`` words.
+    """(doc, line, set_key, size, shingles) of each line with a word.
 
     ``shingles`` holds the prefix, or the whole set.
     """
@@ -149,8 +156,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5) ->
     Lines come in order of doc_id, then of their place in the text. A line goes if
     an earlier one, in the same text or another, shares at least ``percent`` of
     their distinct shingles of ``width`` words (split at white space, A-Z in lower
-    case). Shorter lines have no shingle, are too short to tell a copy from chance,
-    and stay. Every row stays, if need be with an empty text; null texts stay null.
+    case). The words of a shorter line make one shingle, so it goes if an earlier
+    line has the same words. Lines without words stay. Every row stays, if need be with an empty text; null texts stay null.
     Rows that repeat both doc_id and text count as one and are treated alike. An
     input column n_removed is replaced.
 

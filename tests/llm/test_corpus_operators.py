@@ -96,7 +96,13 @@ def test_repeated_lines(spark):
     docs = spark.createDataFrame([(1, f"{line}\nshort", "c", 1), (2, f"short\n{near}\nends here", "c", 1), (3, None, "c", 1), (4, "", "c", 1),
                                   (5, line, "c", 1)], DOCS)
     got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs).collect()}
-    assert got == {1: (f"{line}\nshort", 0), 2: ("short\nends here", 1), 3: (None, 0), 4: ("", 0), 5: ("", 1)}
+    assert got == {1: (f"{line}\nshort", 0), 2: ("ends here", 2), 3: (None, 0), 4: ("", 0), 5: ("", 1)}
+
+
+def test_repeated_short_lines(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\n\nAll rights", "c", 1), (2, "\n all  Rights reserved.\nrights all\nAll rights", "c", 1)], DOCS)
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs).collect()}
+    assert got == {1: ("All rights reserved.\n\nAll rights", 0), 2: ("\nrights all", 2)}
 
 
 def test_embedding_links_match_brute_force(spark):
