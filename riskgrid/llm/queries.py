@@ -6,12 +6,13 @@ Every function takes a Spark session and a folder that holds ``documents``,
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm import near_duplicates, packing, quality, toxicity
+from riskgrid.llm import near_duplicates, packing, quality, toxicity, warc
 from riskgrid.llm.decontamination import find_benchmark_passages
 from riskgrid.llm.embedding_links import link_embeddings
 from riskgrid.llm.licenses import find_licenses
@@ -19,6 +20,7 @@ from riskgrid.llm.line_dedup import remove_repeated_lines
 from riskgrid.llm.repeated_passages import remove_repeated_passages
 from riskgrid.llm.storage import fold
 from riskgrid.llm.url_filters import UrlRule, judge_urls
+from riskgrid.llm.vector_codes import compress_vectors
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -91,3 +93,19 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     left = remove_repeated_passages(read(spark, tables_dir, "documents"), size=400)
     return left.select("doc_id", (F.length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every crawled page, written to WARC archives and read back from them."""
+    index, folder = warc.write_archives(read(spark, tables_dir, "pages"), min_revisit_bytes=1000)
+    return warc.read_records(index, folder).select(
+        F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of every embedding, the error summed per label, and a digest of the codebooks."""
+    codes, books = compress_vectors(read(spark, tables_dir, "embeddings"), parts=16, size=64, rounds=2)
+    totals = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return (codes.join(totals, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
