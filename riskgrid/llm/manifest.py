@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from riskgrid.llm.storage import Workspace
 
 DOCUMENT_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+STEPS = 3  # levels of a tree between two tables of its nodes
 PATH = "array<struct<before: string, after: string>>"
 
 
@@ -32,12 +34,12 @@ def row_digest(columns: Sequence[str] = DOCUMENT_COLUMNS) -> Column:
 class Manifest:
     """``leaves`` has one row per document: doc_id, digest, its source's tree and its place in it.
 
-    ``levels`` holds the nodes of all sources' trees, the leaves first; ``tops`` their
+    ``tables`` holds the nodes of all sources' trees (see ``grown``); ``tops`` their
     roots with the path from there to ``root``, which is None for an empty set.
     ``fanout`` and ``columns`` are those it was built with.
     """
     leaves: DataFrame
-    levels: list[DataFrame]
+    tables: list[DataFrame]
     tops: DataFrame
     root: str | None
     fanout: int
@@ -61,62 +63,81 @@ def ranked(rows: DataFrame, order: Sequence[str], work: Workspace) -> DataFrame:
                     (F.col("at") + F.col("shift") + 1).alias("hi")))
 
 
+def joined(nodes: Column, fanout: int) -> Column:
+    """The parents of sorted nodes of one level, each covering the interval of its run."""
+    def parent(at: Column) -> Column:
+        run = F.slice(nodes, at * fanout + 1, fanout)
+        return F.struct(run[0].lo.alias("lo"), F.element_at(run, -1).hi.alias("hi"),
+                        F.sha2(F.array_join(run.digest, ""), 256).alias("digest"))
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(nodes) - 1) / fanout).cast("int")), parent)
+
+
 def grown(leaves: DataFrame, fanout: int, work: Workspace) -> list[DataFrame]:
-    """The nodes (tree, n, lo, hi, digest, parts) of every level; ``parts`` are a node's children."""
-    part = "struct<lo: long, hi: long, digest: string>"
-    levels = [leaves.select("tree", "n", "lo", "hi", "digest", F.array().cast(f"array<{part}>").alias("parts"))]
+    """The nodes (tree, n, lo, hi, digest, levels) of every ``STEPS``-th level, the leaves first.
+
+    ``levels`` holds the nodes below one, level by level, down to those of the table before.
+    """
+    below = F.array().cast("array<array<struct<lo: long, hi: long, digest: string>>>")
+    tables = [leaves.select("tree", "n", "lo", "hi", "digest", below.alias("levels"))]
     largest = leaves.agg(F.max("n")).first()[0] or 0
     width = 1
     while width < largest:
-        below = levels[-1].where(F.col("n") > width)
-        width *= fanout
-        block = F.floor(F.col("lo") / width)
-        parts = F.array_sort(F.collect_list(F.struct("lo", "hi", "digest").cast(part)))
-        nodes = below.groupBy("tree", "n", block.alias("block")).agg(parts.alias("parts"))
-        levels.append(work.keep(nodes.select(
-            "tree", "n", F.col("parts")[0].lo.alias("lo"), F.element_at("parts", -1).hi.alias("hi"),
-            F.sha2(F.array_join("parts.digest", ""), 256).alias("digest"), "parts")))
-    return levels
+        block = F.floor(F.col("lo") / (width * fanout ** STEPS))
+        nodes = (tables[-1].where(F.col("n") > width).groupBy("tree", "n", block.alias("block"))
+                 .agg(F.array_sort(F.collect_list(F.struct("lo", "hi", "digest"))).alias("level0")))
+        for step in range(STEPS):  # a tree ends at the level with a single node
+            grows = F.col("n") > width * fanout ** step
+            nodes = nodes.withColumn(f"level{step + 1}", F.when(grows, joined(F.col(f"level{step}"), fanout)))
+        width *= fanout ** STEPS
+        top = F.coalesce(*[F.col(f"level{step}") for step in range(STEPS, 0, -1)])[0]
+        tables.append(work.keep(nodes.select("tree", "n", top.lo.alias("lo"), top.hi.alias("hi"), top.digest.alias("digest"),
+                                             F.array(*[f"level{step}" for step in range(STEPS)]).alias("levels"))))
+    return tables
 
 
 def is_top() -> Column:
     return F.col("hi") - F.col("lo") == F.col("n")
 
 
-def roots(levels: list[DataFrame]) -> DataFrame:
-    found = [nodes.where(is_top()).withColumn("level", F.lit(k)) for k, nodes in enumerate(levels)]
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+def roots(tables: list[DataFrame]) -> DataFrame:
+    found = [nodes.where(is_top()).select("tree", "digest", F.lit(k).alias("table")) for k, nodes in enumerate(tables)]
+    return reduce(DataFrame.unionByName, found)
+
+
+def siblings(level: Column, width: int) -> Column:
+    """Digests before and after the node that covers rank ``lo``, within its parent's interval of ``width`` ranks."""
+    mine = F.floor(F.col("lo") / width)
+    before = F.filter(level, lambda x: (F.floor(x.lo / width) == mine) & (x.hi <= F.col("lo")))
+    after = F.filter(level, lambda x: (F.floor(x.lo / width) == mine) & (x.lo > F.col("lo")))
+    return F.struct(F.array_join(before.digest, "").alias("before"), F.array_join(after.digest, "").alias("after"))
 
 
-def attach_paths(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, fanout: int) -> DataFrame:
+def attach_paths(leaves: DataFrame, tables: list[DataFrame], tops: DataFrame, fanout: int) -> DataFrame:
     """``leaves`` with the digests that lead from each to the root, as ``path``, and its tree's root as ``subroot``.
 
-    Going down from the roots, nodes join the next level's nodes in buckets as wide as
-    those; each takes over its parent's path and adds the siblings before and after
-    itself. A level has a third of the nodes below it, so the work is that of the last join.
+    Going down from the roots, nodes join those of the next table in buckets as wide as
+    the latter. The ancestor whose interval contains a node hands down its own path and
+    the levels in between, where the node's siblings are what its parent covers besides
+    itself. Each table is a small part of the one below, so the work is that of the last join.
     """
-    columns = ["tree", "lo", "hi", "parts", "path", "subroot"]
-    parents = None
-    for level in range(len(levels) - 1, -1, -1):
-        nodes = leaves if level == 0 else levels[level]
-        kept = nodes.columns if level == 0 else columns[:4]
-        at_top = tops.where(F.col("level") == level).select("tree", "path", "subroot")
-        done = nodes.where(is_top()).join(at_top, "tree").select(*kept, "path", "subroot")
-        if parents is not None:
-            width = fanout ** (level + 1)
-            up = parents.select(*[F.col(c).alias(f"up_{c}") for c in columns])
-            inside = ((F.col("tree") == F.col("up_tree")) & (F.floor(F.col("lo") / width) == F.floor(F.col("up_lo") / width))
+    above = None
+    for table in range(len(tables) - 1, -1, -1):
+        nodes = leaves if table == 0 else tables[table]
+        at_top = tops.where(F.col("table") == table).select("tree", "path", "subroot")
+        done = nodes.where(is_top()).join(at_top, "tree").select(*nodes.columns, "path", "subroot")
+        if above is not None:
+            width = fanout ** (STEPS * table)
+            block = width * fanout ** STEPS
+            up = above.select(*[F.col(c).alias(f"up_{c}") for c in ("tree", "lo", "hi", "levels", "path", "subroot")])
+            inside = ((F.col("tree") == F.col("up_tree")) & (F.floor(F.col("lo") / block) == F.floor(F.col("up_lo") / block))
                       & (F.col("lo") >= F.col("up_lo")) & (F.col("hi") <= F.col("up_hi")))
-            before = F.filter("up_parts", lambda x: x.hi <= F.col("lo"))
-            after = F.filter("up_parts", lambda x: x.lo >= F.col("hi"))
-            step = F.struct(F.array_join(before.digest, "").alias("before"), F.array_join(after.digest, "").alias("after"))
+            steps = [F.when(F.col("n") > width * fanout ** k, siblings(F.col("up_levels")[k], width * fanout ** (k + 1)))
+                     for k in range(STEPS)]
             done = done.unionByName(nodes.where(~is_top()).join(up, inside).select(
-                *kept, F.concat(F.array(step), "up_path").alias("path"), F.col("up_subroot").alias("subroot")))
-        parents = done
-    return parents
+                *nodes.columns, F.concat(F.array_compact(F.array(*steps)), "up_path").alias("path"),
+                F.col("up_subroot").alias("subroot")))
+        above = done
+    return above
 
 
 def build_manifest(docs: DataFrame, fanout: int = 3, columns: Sequence[str] = DOCUMENT_COLUMNS) -> Manifest:
@@ -130,16 +151,15 @@ def build_manifest(docs: DataFrame, fanout: int = 3, columns: Sequence[str] = DO
     work = Workspace(docs.sparkSession, "manifest")
     tree = F.coalesce(F.concat(F.lit(":"), F.col("source")), F.lit(""))
     leaves = ranked(docs.select("doc_id", tree.alias("tree"), row_digest(columns).alias("digest")), ["doc_id", "digest"], work)
-    levels = grown(leaves, fanout, work)
-    subroots = work.keep(roots(levels))
-    forest = ranked(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "level", "digest"), ["name"], work)
+    tables = grown(leaves, fanout, work)
+    subroots = roots(tables).select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest", F.col("table").alias("of_table"))
+    forest = ranked(subroots, ["name"], work)
     above = grown(forest, fanout, work)
-    root = roots(above).select("tree", "level", "digest", F.array().cast(PATH).alias("path"), F.lit("").alias("subroot"))
-    tops = work.keep(attach_paths(forest.drop("level"), above, root, fanout).alias("f").join(
-        subroots.select(F.col("tree").alias("name"), "level"), "name")
-        .select(F.col("name").alias("tree"), "level", "path", F.col("digest").alias("subroot")))
+    root = roots(above).withColumns({"path": F.array().cast(PATH), "subroot": F.lit("")})
+    tops = work.keep(attach_paths(forest, above, root, fanout).select(
+        F.col("name").alias("tree"), F.col("of_table").alias("table"), "path", F.col("digest").alias("subroot")))
     first = root.first()
-    return Manifest(leaves, levels, tops, first.digest if first else None, fanout, tuple(columns))
+    return Manifest(leaves, tables, tops, first.digest if first else None, fanout, tuple(columns))
 
 
 def verify_copy(manifest: Manifest, copy: DataFrame) -> DataFrame:
@@ -154,7 +174,7 @@ def verify_copy(manifest: Manifest, copy: DataFrame) -> DataFrame:
     received = copy.select(F.col("doc_id").alias("copy_id"), row_digest(manifest.columns).alias("received"))
     received = received.groupBy("copy_id").agg(F.min("received").alias("received"))
     leaves = manifest.leaves.join(received, F.col("doc_id").eqNullSafe(F.col("copy_id")), "left").drop("copy_id")
-    proofs = attach_paths(leaves, manifest.levels, manifest.tops, manifest.fanout)
+    proofs = attach_paths(leaves, manifest.tables, manifest.tops, manifest.fanout)
     folded = F.aggregate("path", F.col("received"), lambda node, at: F.sha2(F.concat(at.before, node, at.after), 256))
     return (proofs.select("doc_id", F.col("digest").alias("leaf"), "subroot", F.lit(manifest.root).cast("string").alias("root"),
                           "path", folded.alias("folded_root"))
