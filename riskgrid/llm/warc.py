@@ -28,6 +28,7 @@ RECORD = ("page_id string, url string, record_type string, refers_to string, pay
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILE_BYTES = 1 << 30   # a new archive begins after this size
 READ_BYTES = 8 << 20   # most bytes of one read, unless a record is longer
+TASK_BYTES = 32 << 20  # archive bytes that one task reads
 READ_GAP = 64 << 10    # bytes between two records that are rather read than skipped
 
 
@@ -166,5 +167,7 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
                     rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    places = selected.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    tasks = 1 + (selected.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    places = (selected.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
+              .sortWithinPartitions("file", "offset"))
     return places.mapInArrow(read, RECORD)
