@@ -146,6 +146,13 @@ def suspicious_email_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir).suspicious_users
 
 
+def order_features_at_order_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order, the history of its buyer and device as known when it was placed."""
+    from riskgrid.plans import order_history
+    d = load(spark, tables_dir)
+    return order_history.order_features_at_order_time(d.orders, d.sessions, d.raw["payments"], d.raw["shipments"], d.raw["refunds"])
+
+
 # ---- scoring and facts -----------------------------------------------------
 
 def order_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,6 +407,13 @@ def linked_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.linked_account_groups(load(spark, tables_dir).sessions)
 
 
+def account_suspicion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suspicion of each account, spread from confirmed fraud over shared devices."""
+    from riskgrid.plans.suspicion import account_suspicion as spread
+    d = load(spark, tables_dir)
+    return spread(d.sessions, d.orders, d.raw["fraud_outcomes"])
+
+
 # ---- learned score ---------------------------------------------------------
 
 def fraud_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
