@@ -193,6 +193,13 @@ def reasons_by_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _reasons_by_weight(load(spark, tables_dir).fact)
 
 
+def order_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order from placement to return or refund, with the money lost on it."""
+    from riskgrid.plans import order_lifecycle as lifecycle
+    d = load(spark, tables_dir)
+    return lifecycle.order_lifecycle(d.orders, d.raw["payments"], d.raw["shipments"], d.raw["refunds"])
+
+
 # ---- refunds and returns ---------------------------------------------------
 
 def order_refund_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,6 +293,28 @@ def business_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  d.queue(sort=False))
 
 
+def daily_kpi_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily business rates, overall and per city tier, with alerts against the four weeks before."""
+    from riskgrid.plans import reports
+    d = load(spark, tables_dir)
+    return reports.daily_kpi_alerts(d.orders, d.refund_totals, d.rto, feat.payment_failures(d.raw["payments"]),
+                                    d.queue(sort=False))
+
+
+def monthly_fraud_prevented(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud loss caught and missed by the investigation queue per month."""
+    from riskgrid.plans import reports
+    d = load(spark, tables_dir)
+    return reports.monthly_fraud_prevented(d.fact, d.raw["fraud_outcomes"])
+
+
+def fraud_signal_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rate and lift of every combination of up to three risk signals."""
+    from riskgrid.plans import signal_patterns
+    d = load(spark, tables_dir)
+    return signal_patterns.fraud_signal_patterns(d.fact, d.raw["fraud_outcomes"])
+
+
 def signal_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     from riskgrid.plans import reports
     return reports.signal_prevalence(load(spark, tables_dir).fact)
@@ -384,6 +413,13 @@ def conversion_guardrail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return controls.conversion_guardrail(d.raw["experiment_arms"], d.sessions, d.orders)
 
 
+def experiment_guardrails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Guardrail metric of each experiment and arm, with the margin of its change."""
+    from riskgrid.plans import guardrails
+    d = load(spark, tables_dir)
+    return guardrails.experiment_guardrails(d.raw["experiment_arms"], d.sessions, d.orders)
+
+
 # ---- accounts and devices --------------------------------------------------
 
 def shared_devices(spark: SparkSession, tables_dir: str) -> DataFrame:

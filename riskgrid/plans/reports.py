@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgrid.functions.columns import flag
+from riskgrid.functions.columns import city_tier, flag
 
 # Fraud patterns (name, condition); they overlap.
 FRAUD_PATTERNS = (
@@ -97,26 +97,60 @@ def risk_kpis(fact: DataFrame) -> DataFrame:
         F.avg(flag(F.col("payment_fail_count") > 0)).alias("payment_failure_rate"))
 
 
-def business_kpis(orders: DataFrame, refund_totals: DataFrame, rto: DataFrame, failures: DataFrame,
-                  queue: DataFrame) -> DataFrame:
-    """One row of business indicators over clean orders; rates are null when there are none."""
+def _order_outcomes(orders: DataFrame, refund_totals: DataFrame, rto: DataFrame, failures: DataFrame,
+                    queue: DataFrame) -> DataFrame:
+    """Each order with marks of its refund, return, failed payment and place in the queue."""
     queued = queue.select("order_id").distinct().withColumn("_queued", F.lit(1))
-    df = (orders.select("order_id", "payment_method", "coupon_id")
-          .join(refund_totals.select("order_id", "refund_amount"), "order_id", "left")
-          .join(rto.withColumn("_rto", F.lit(1)), "order_id", "left")
-          .join(failures.select("order_id", F.lit(1).alias("_failed")), "order_id", "left")
-          .join(queued, "order_id", "left"))
+    return (orders.join(refund_totals.select("order_id", "refund_amount"), "order_id", "left")
+            .join(rto.withColumn("_rto", F.lit(1)), "order_id", "left")
+            .join(failures.select("order_id", F.lit(1).alias("_failed")), "order_id", "left")
+            .join(queued, "order_id", "left"))
+
+
+def _outcome_rates() -> dict[str, Column]:
+    """The business rates, as aggregates over rows of ``_order_outcomes``."""
     cod = F.col("payment_method") == "COD"
     n = F.count("*")
-    return df.agg(
-        n.alias("orders"),
-        F.try_divide(F.count("refund_amount"), n).alias("refund_rate"),
-        F.coalesce(F.sum("refund_amount"), F.lit(0.0)).alias("refund_amount"),
-        F.try_divide(F.count(F.when(cod & F.col("_rto").isNotNull(), 1)), F.count(F.when(cod, 1)))
-        .cast("double").alias("cod_rto_rate"),
-        F.try_divide(F.count(F.when(F.col("coupon_id") != "NO_COUPON", 1)), n).alias("coupon_use_rate"),
-        F.try_divide(F.count("_failed"), n).alias("payment_failure_rate"),
-        F.try_divide(F.count("_queued"), n).alias("suspicious_order_rate"))
+    return {"refund_rate": F.try_divide(F.count("refund_amount"), n),
+            "cod_rto_rate": F.try_divide(F.count(F.when(cod & F.col("_rto").isNotNull(), 1)), F.count(F.when(cod, 1))).cast("double"),
+            "coupon_use_rate": F.try_divide(F.count(F.when(F.col("coupon_id") != "NO_COUPON", 1)), n),
+            "payment_failure_rate": F.try_divide(F.count("_failed"), n),
+            "suspicious_order_rate": F.try_divide(F.count("_queued"), n)}
+
+
+def business_kpis(orders: DataFrame, refund_totals: DataFrame, rto: DataFrame, failures: DataFrame,
+                  queue: DataFrame) -> DataFrame:
+    """One row of business indicators over clean orders; rates are null when there are none."""
+    df = _order_outcomes(orders.select("order_id", "payment_method", "coupon_id"), refund_totals, rto, failures, queue)
+    rates = {name: rate.alias(name) for name, rate in _outcome_rates().items()}
+    return df.agg(F.count("*").alias("orders"), rates.pop("refund_rate"),
+                  F.coalesce(F.sum("refund_amount"), F.lit(0.0)).alias("refund_amount"), *rates.values())
+
+
+def daily_kpi_alerts(orders: DataFrame, refund_totals: DataFrame, rto: DataFrame, failures: DataFrame, queue: DataFrame,
+                     days: int = 28, min_days: int = 7, deviations: float = 3.0) -> DataFrame:
+    """The business rates per day, over all orders and per city tier, with an alert where one departs from the days before.
+
+    The baseline of a day is the mean and sample deviation of the same rate on the
+    ``days`` calendar days before it. Days without a value are skipped, and with fewer
+    than ``min_days`` values there is neither baseline nor alert. Orders are aggregated
+    first, so the moving window sees one row per day.
+    """
+    df = _order_outcomes(orders.where(F.col("order_ts").isNotNull())
+                         .select("order_id", "payment_method", "coupon_id", F.to_date("order_ts").alias("day"),
+                                 city_tier(F.col("shipping_pincode")).alias("city_tier")),
+                         refund_totals, rto, failures, queue)
+    rates = _outcome_rates()
+    daily = (df.groupingSets([["day", "city_tier"], ["day"]], "day", "city_tier")
+             .agg(*[rate.cast("double").alias(name) for name, rate in rates.items()])
+             .withColumn("city_tier", F.coalesce("city_tier", F.lit("All")))
+             .unpivot(["day", "city_tier"], list(rates), "kpi", "value").where(F.col("value").isNotNull()))
+    before = (Window.partitionBy("city_tier", "kpi").orderBy(F.unix_date("day")).rangeBetween(-days, -1))
+    enough = F.count("value").over(before) >= min_days
+    gap = F.abs(F.col("value") - F.col("baseline_mean"))
+    return (daily.withColumn("baseline_mean", F.when(enough, F.avg("value").over(before)))
+            .withColumn("baseline_sd", F.when(enough, F.stddev_samp("value").over(before)))
+            .withColumn("alert", flag((gap > deviations * F.col("baseline_sd")) & (gap > 1e-9))))
 
 
 def signal_prevalence(fact: DataFrame) -> DataFrame:
@@ -253,3 +287,24 @@ def impact_scenarios(loss: DataFrame, queue_months: DataFrame, scenarios=SCENARI
                                                F.lit(30.0) * F.col("total_cost") / F.col("net_savings")))
             .select("month_start", "scenario", "effectiveness", "prevented", "reviews", "review_cost",
                     "net_savings", "total_cost", "roi", "payback_days"))
+
+
+def monthly_fraud_prevented(fact: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per month of the order: fraud loss that the investigation queue caught and missed, and its precision.
+
+    Only reviewed orders can be known as fraud, so orders without an outcome count in
+    orders and queued alone.
+    """
+    orders = (fact.where(F.col("order_ts").isNotNull())
+              .groupBy("order_id", F.trunc(F.to_date("order_ts"), "month").alias("month_start"))
+              .agg(F.max("gross_amount").alias("gross"), F.max(flag(F.col("risk_band").isin("Medium", "High"))).alias("in_queue")))
+    judged = orders.join(outcomes.select("order_id", "is_fraud", F.lit(1).alias("judged")), "order_id", "left")
+    queued, fraud = F.col("in_queue") == 1, F.col("is_fraud") == 1
+    return (judged.groupBy("month_start")
+            .agg(F.count("*").alias("orders"), F.count_if(queued).alias("queued"),
+                 F.count_if(queued & F.col("judged").isNotNull()).alias("reviewed"), F.count_if(queued & fraud).alias("confirmed"),
+                 F.coalesce(F.sum(F.when(queued & fraud, F.col("gross"))), F.lit(0.0)).alias("loss_prevented"),
+                 F.coalesce(F.sum(F.when(~queued & fraud, F.col("gross"))), F.lit(0.0)).alias("loss_missed"))
+            .select("month_start", "orders", "queued", "reviewed", "confirmed",
+                    F.try_divide("confirmed", "reviewed").cast("double").alias("investigation_precision"),
+                    "loss_prevented", "loss_missed"))
