@@ -471,6 +471,13 @@ def order_risk_batch_run(spark: SparkSession, tables_dir: str, output_root: str
     return run_batch(load(spark, tables_dir), output_root or scratch_path(spark, "order-risk-run"))
 
 
+def publish_run_outputs(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Publish a run's nine outputs as one set of tables and CSV files; return their rows."""
+    from riskgrid.plans import batch_run
+    from riskgrid.session import scratch_path
+    return batch_run.publish_run_outputs(load(spark, tables_dir), output_root or scratch_path(spark, "run-outputs"))
+
+
 # ---- streams ---------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:

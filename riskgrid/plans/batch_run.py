@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskgrid.plans.cleaning import data_quality_report, quarantine_orders
 from riskgrid.plans.context import RiskData
 from riskgrid.plans.marts import evidence_queue
+from riskgrid.session import scratch_path
 from riskgrid.sources.sinks import RunPublisher, read_published, read_table
 
 FACT, WEEKLY, QUEUE = "fact_orders_enriched", "fact_user_risk_weekly", "investigation_queue"
@@ -58,6 +59,47 @@ def run_batch(data: RiskData, output_root: str, queue_format: str = "csv", csv_c
     return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
 
 
+# What a run owes its readers, and in which form.
+OUTPUT_FORMATS = {
+    "orders_clean": "table", "users_clean": "table", "sessions_clean": "table", "order_quarantine": "table",
+    "data_quality_report": "table", FACT: "csv", WEEKLY: "csv", QUEUE: "csv", "evidence_queue": "csv",
+}
+
+
+def publish_run_outputs(data: RiskData, output_root: str) -> DataFrame:
+    """Publish the nine outputs of a run as one set; return each one's format and its rows when read back.
+
+    Clean tables, quarantined rows and the quality report are tables, the facts, queue
+    and evidence sheet headed CSV files. Readers see a run's outputs only once all nine
+    are complete, so a rerun replaces them together and a stopped one changes nothing.
+    """
+    spark, raw = data.spark, data.raw
+    pub = RunPublisher(spark, output_root)
+
+    def publish(name: str, df: DataFrame) -> DataFrame:
+        fmt = "csv" if OUTPUT_FORMATS[name] == "csv" else "parquet"
+        return read_table(spark, pub.write(name, df, fmt), fmt)
+
+    run = RiskData(spark, raw)  # what follows reads the written clean tables
+    run.users, run.sessions, run.orders = (publish(f"{name}_clean", getattr(data, name)) for name in ("users", "sessions", "orders"))
+    working_copy = scratch_path(spark, "run-fact")  # CSV has no types, so the other outputs read this one
+    run.fact.write.parquet(working_copy)
+    fact = spark.read.parquet(working_copy)
+    written = {
+        "users_clean": run.users, "sessions_clean": run.sessions, "orders_clean": run.orders,
+        "order_quarantine": publish("order_quarantine", quarantine_orders(raw["shop_orders"])),
+        "data_quality_report": publish("data_quality_report", data_quality_report(
+            raw["users"], raw["sessions"], raw["shop_orders"], raw["order_items"], raw["payments"], raw["refunds"],
+            raw["coupons"], raw["products"], run.orders)),
+        FACT: publish(FACT, fact), WEEKLY: publish(WEEKLY, run.weekly(fact)), QUEUE: publish(QUEUE, run.queue(fact)),
+        "evidence_queue": publish("evidence_queue", evidence_queue(fact)),
+    }
+    counts = {name: written[name].count() for name in OUTPUT_FORMATS}
+    pub.commit(counts)
+    return spark.createDataFrame([(name, fmt, counts[name]) for name, fmt in OUTPUT_FORMATS.items()],
+                                 "output string, format string, rows bigint")
+
+
 def refresh_fact(data: RiskData, fact_root: str) -> DataFrame:
     """Bring the published fact up to date with all raw rows now present.
 

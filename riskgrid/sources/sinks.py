@@ -24,7 +24,9 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def _csv_options(writer, header: bool = True):
+    """Texts are written as they are: surrounding blanks stay, quotes are doubled, backslashes mean nothing."""
     return (writer.option("header", header).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT).option("timestampFormat", CSV_TIMESTAMP_FORMAT))
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from riskgrid.plans.batch_run import run_batch
+from riskgrid.plans.batch_run import publish_run_outputs, run_batch
 from riskgrid.plans.context import RiskData
 from riskgrid.plans.features import ColumnCollisionError
 from riskgrid.sources.readers import conform
@@ -29,6 +29,25 @@ def test_batch_run_publishes_every_output(spark, tmp_path):
     assert {name: read_published(spark, root, name, "csv").count() for name in csv} == csv
 
 
+def test_run_outputs_hold_their_rows_and_are_replaced_together(spark, tmp_path):
+    root = str(tmp_path / "out")
+    odd = [' 560103', '4000\n01', 'a,"b"\\', "400001"]
+    pays = [dict(payment_id=i, order_id=f"O{i % 4}", status="failed") for i in range(20)]
+    d = data(spark, users=[user("U1", "new"), user("U1", "new")], payments=pays,
+             shop_orders=[order(f"O{i}", shipping_pincode=pin, payment_method="COD") for i, pin in enumerate(odd)])
+    first = publish_run_outputs(d, root).collect()
+    rows = {r.output: r["rows"] for r in first}
+    assert rows == {"orders_clean": 4, "users_clean": 1, "sessions_clean": 0, "order_quarantine": 2, "data_quality_report": 12,
+                    "fact_orders_enriched": 4, "fact_user_risk_weekly": 1, "investigation_queue": 4, "evidence_queue": 0}
+    for name in ("fact_orders_enriched", "investigation_queue"):
+        assert {r.order_id: r.shipping_pincode for r in read_published(spark, root, name, "csv").collect()} == {
+            f"O{i}": pin for i, pin in enumerate(odd)}
+    assert read_published(spark, root, "fact_orders_enriched", "csv").columns == d.fact.columns
+    assert read_published(spark, root, "evidence_queue", "csv").columns[-1] == "evidence_fields"  # no rows, but a header
+    before = latest_committed_run(spark, root)
+    assert publish_run_outputs(d, root).collect() == first and latest_committed_run(spark, root) > before
+
+
 def test_arrivals_count_themselves_and_ignore_the_future(spark, tmp_path):
     later = T0 + dt.timedelta(hours=1)
     history = data(spark, users=[user("U1"), user("U2")],

@@ -7,7 +7,7 @@ import pytest
 
 from riskgrid.plans.cleaning import flatten_products
 from riskgrid.sources.readers import MissingColumnError, conform, read_csv_table, read_products_json
-from riskgrid.sources.sinks import RunPublisher, read_published, write_csv
+from riskgrid.sources.sinks import RunPublisher, read_published, read_table, write_csv
 from tests.builders import order, session, table
 
 
@@ -28,6 +28,15 @@ def test_csv_round_trip_keeps_values_and_nulls(spark, tmp_path):
     assert rows_of(back) == rows_of(df)
 
 
+def test_csv_keeps_every_text_unchanged(spark, tmp_path):
+    texts = [" 560103", "trail  ", "\ttab\t", " ", 'say "hi"', '"', '""', "a,b", "back\\slash", "\\", '\\"', "line\nbreak", "\r", "\r\n",
+             "a\r\nb", 'x"\n",y', "NULL", "-", "é☃", "\x01", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string").repartition(3)
+    path = str(tmp_path / "texts")
+    write_csv(df, path)
+    assert {int(r.id): r.text for r in read_table(spark, path, "csv").collect()} == dict(enumerate(texts))
+
+
 def test_csv_missing_value_tokens_read_as_null(spark, tmp_path):
     path = tmp_path / "sessions.csv"
     path.write_text("session_id,device_type,channel,ingested_ts,user_agent\n"
