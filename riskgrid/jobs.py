@@ -511,3 +511,16 @@ def user_week_stream_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, "user-week-rollup")
     s.start_orders_ingest(s.table_stream(spark, tables_dir, "shop_orders"), out, ckpt)
     return s.read_user_week_rollup(spark, out)
+
+
+def payment_failure_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the payments and report devices with many failures in quick succession."""
+    from riskgrid.streaming import jobs as s, payment_bursts
+    d = load(spark, tables_dir)
+    out, ckpt = _stream_paths(spark, "payment-bursts")
+    devices = d.orders.select("order_id", "user_id", "session_id").join(
+        d.sessions.select("session_id", "device_id").where("device_id is not null"), "session_id").drop("session_id")
+    devices.write.parquet(f"{out}/order_devices")  # so that no batch cleans the orders again
+    payment_bursts.start_payment_bursts(s.table_stream(spark, tables_dir, "payments"),
+                                        spark.read.parquet(f"{out}/order_devices"), out, ckpt)
+    return payment_bursts.read_payment_bursts(spark, out)
