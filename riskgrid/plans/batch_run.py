@@ -1,4 +1,4 @@
-"""The whole batch job, and the refresh of a published fact after new rows arrive.
+"""The whole batch job, and the outputs that a run publishes.
 
 Outputs are published through ``RunPublisher``: each run writes into its own
 folder and becomes current only when its commit marker is written, so a
@@ -12,14 +12,13 @@ fact from being recomputed for each output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from riskgrid.plans.cleaning import data_quality_report, quarantine_orders
 from riskgrid.plans.context import RiskData
 from riskgrid.plans.marts import evidence_queue
 from riskgrid.session import scratch_path
-from riskgrid.sources.sinks import RunPublisher, read_published, read_table
+from riskgrid.sources.sinks import RunPublisher, read_table
 
 FACT, WEEKLY, QUEUE = "fact_orders_enriched", "fact_user_risk_weekly", "investigation_queue"
 
@@ -98,25 +97,3 @@ def publish_run_outputs(data: RiskData, output_root: str) -> DataFrame:
     pub.commit(counts)
     return spark.createDataFrame([(name, fmt, counts[name]) for name, fmt in OUTPUT_FORMATS.items()],
                                  "output string, format string, rows bigint")
-
-
-def refresh_fact(data: RiskData, fact_root: str) -> DataFrame:
-    """Bring the published fact up to date with all raw rows now present.
-
-    Population signals (coupon counts, percentiles, z-scores, session and
-    pincode counts) use the whole history, so a new order can change the
-    flags of old ones; the refresh therefore rebuilds the fact from all rows
-    and publishes it as a new run. Until the new run commits, readers keep
-    seeing the previous fact. Returns the refreshed fact as published.
-    """
-    spark = data.spark
-    pub = RunPublisher(spark, fact_root)
-    pub.write(FACT, data.fact.hint("rebalance", "week_start"), partition_by=["week_start"])
-    fact = spark.read.parquet(pub.table_path(FACT))
-    pub.commit({FACT: fact.count()})
-    return read_published(spark, fact_root, FACT)
-
-
-def published_fact(spark: SparkSession, fact_root: str) -> DataFrame:
-    return read_published(spark, fact_root, FACT).select(
-        "order_id", "risk_score", "risk_band", "top_risk_reasons", F.col("week_start").cast("date"))

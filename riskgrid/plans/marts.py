@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,36 @@ QUEUE_COLUMNS = ["order_id", "risk_score", "risk_band", "top_risk_reasons", "rec
                  "top_category"]
 
 
+def fact_aggregates(orders: DataFrame, sessions: DataFrame, coupons: DataFrame, order_items: DataFrame, products: DataFrame,
+                    payments: DataFrame) -> dict[str, tuple[str, DataFrame, Callable[[DataFrame], DataFrame]]]:
+    """The keyed aggregates behind the fact: name to (key, rows it is computed from, computation).
+
+    A key's result depends on the rows with that key alone, so it can be computed for some keys only.
+    """
+    rows = feat.order_coupon_rows(orders, coupons)
+    return {
+        "item_stats": ("order_id", order_items, feat.item_stats),
+        "top_category": ("order_id", order_items, lambda lines: feat.top_category(lines, products)),
+        "payment_failures": ("order_id", payments, feat.payment_failures),
+        "pincode_counts": ("shipping_pincode", rows, feat.pincode_counts),
+        "session_counts": ("session_id", rows, feat.session_counts),
+        "user_coupon_counts": ("user_id", orders, feat.user_coupon_counts),
+        "device_type_counts": ("device_type", sessions, feat.device_type_counts),
+    }
+
+
 def enrich_orders(orders: DataFrame, users: DataFrame, sessions: DataFrame, coupons: DataFrame,
                   order_items: DataFrame, products: DataFrame, payments: DataFrame,
                   profile: ScoringProfile = DEFAULT) -> DataFrame:
-    """Build the enriched order fact: one row per base row (see ``features.base_rows``).
+    """Build the enriched order fact: one row per base row (see ``features.base_rows``)."""
+    parts = fact_aggregates(orders, sessions, coupons, order_items, products, payments)
+    return assemble_fact(orders, users, sessions, coupons, {name: compute(rows) for name, (_, rows, compute) in parts.items()},
+                         profile)
+
+
+def assemble_fact(orders: DataFrame, users: DataFrame, sessions: DataFrame, coupons: DataFrame,
+                  aggregates: dict[str, DataFrame], profile: ScoringProfile = DEFAULT) -> DataFrame:
+    """The enriched order fact from the clean tables and the results of ``fact_aggregates``.
 
     Population counts (pincode, session) and the outlier cut-offs are taken on
     the order-coupon rows before the user and session joins, which keep the
@@ -42,17 +70,17 @@ def enrich_orders(orders: DataFrame, users: DataFrame, sessions: DataFrame, coup
     """
     feat.check_collisions(orders, [*FACT_FEATURE_COLUMNS, "days_since_signup", "new_by_age_flag"])
     rows = feat.order_coupon_rows(orders, coupons)
-    stats = feat.item_stats(order_items)
+    stats = aggregates["item_stats"]
     thresholds = feat.outlier_values(rows.select("order_id", "gross_amount").join(stats, "order_id", "left"))
     extras = [c for c in orders.columns if c not in ORDER_COLUMNS]
     df = (rows.join(stats, "order_id", "left")
-          .join(feat.top_category(order_items, products), "order_id", "left")
-          .join(feat.payment_failures(payments), "order_id", "left"))
-    df = df.join(feat.pincode_counts(rows), "shipping_pincode", "left")
-    df = df.join(feat.session_counts(rows), "session_id", "left")
-    df = df.join(feat.user_coupon_counts(orders), "user_id", "left")
+          .join(aggregates["top_category"], "order_id", "left")
+          .join(aggregates["payment_failures"], "order_id", "left"))
+    df = df.join(aggregates["pincode_counts"], "shipping_pincode", "left")
+    df = df.join(aggregates["session_counts"], "session_id", "left")
+    df = df.join(aggregates["user_coupon_counts"], "user_id", "left")
     df = feat.attach_user_session(df, users, sessions)
-    df = df.join(feat.device_type_counts(sessions), "device_type", "left")
+    df = df.join(aggregates["device_type_counts"], "device_type", "left")
     df = feat.discount_columns(df)
     df = feat.tier_column(df)
     df = feat.with_value_zscore(df)
