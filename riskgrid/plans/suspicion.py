@@ -18,10 +18,18 @@ up once. What is left to repeat runs over the few accounts that link several dev
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrid.session import checkpoint_root
+from riskgrid.session import scratch_path
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as a table in the shared folder, so that later steps start from files and not from its whole history."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def known_fraud_accounts(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -30,7 +38,7 @@ def known_fraud_accounts(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
     return orders.join(confirmed, "order_id", "left_semi").select("user_id").distinct()
 
 
-def balanced_devices(links: DataFrame, restart: float, tolerance: float) -> DataFrame:
+def balanced_devices(links: DataFrame, restart: float, tolerance: float, folder: str) -> DataFrame:
     """(device_id, y) of every shared device; ``links`` has one row per account on each.
 
     The balance is a fixed point y = M y + c where M has eigenvalues between 0 and
@@ -40,14 +48,14 @@ def balanced_devices(links: DataFrame, restart: float, tolerance: float) -> Data
     accounts' devices; the loop ends when that is below ``tolerance``.
     """
     stay = 1 - restart
-    bridges = links.where("shared_devices > 1").select("device_id", "user_id", "weight").checkpoint()
-    state = links.groupBy("device_id").agg(
+    bridges = written(links.where("shared_devices > 1").select("device_id", "user_id", "weight"), f"{folder}/bridges")
+    state = written(links.groupBy("device_id").agg(
         F.first("accounts").alias("accounts"), (restart * F.sum(F.col("weight") * F.col("given"))).alias("given"),
         F.sum(F.when(F.col("shared_devices") == 1, F.col("weight")).otherwise(0.0)).alias("single"),
-        F.lit(0.0).alias("y"), F.lit(0.0).alias("step")).checkpoint()
+        F.lit(0.0).alias("y"), F.lit(0.0).alias("step")), f"{folder}/start")
     centre, radius = (1 + restart) / 2, stay / 2
     rho = None
-    while True:
+    for turn in count():
         passed = bridges.join(state.select("device_id", "y"), "device_id").groupBy("user_id").agg(F.sum("y").alias("total"))
         linked = (bridges.join(passed, "user_id").groupBy("device_id")
                   .agg(F.sum(F.col("weight") * F.col("total")).alias("linked")))
@@ -57,10 +65,10 @@ def balanced_devices(links: DataFrame, restart: float, tolerance: float) -> Data
         else:
             new = 1 / (2 * centre / radius - rho)
             rho, keep, gain = new, new * rho, 2 * new / radius
-        state = (state.join(linked, "device_id", "left").withColumn("gap", balanced - F.col("y"))
-                 .withColumn("step", keep * F.col("step") + gain * F.col("gap"))
-                 .select("device_id", "accounts", "given", "single", (F.col("y") + F.col("step")).alias("y"), "step", "gap")
-                 .checkpoint())
+        state = written(state.join(linked, "device_id", "left").withColumn("gap", balanced - F.col("y"))
+                        .withColumn("step", keep * F.col("step") + gain * F.col("gap"))
+                        .select("device_id", "accounts", "given", "single", (F.col("y") + F.col("step")).alias("y"), "step", "gap"),
+                        f"{folder}/turn-{turn}")
         left = state.agg(F.sum(F.col("accounts") * F.abs("gap"))).first()[0] or 0.0
         if left * stay / (2 * restart ** 2) <= tolerance:
             return state.select("device_id", "y")
@@ -74,19 +82,20 @@ def account_suspicion(sessions: DataFrame, orders: DataFrame, outcomes: DataFram
     fraud, and all 0 without any known fraud. A device of very many accounts costs one
     row for each of them, never a pair.
     """
-    checkpoint_root(sessions.sparkSession)
+    folder = scratch_path(sessions.sparkSession, "suspicion")
     pairs = sessions.where("user_id is not null and device_id is not null").select("user_id", "device_id").distinct()
-    pairs = pairs.join(pairs.groupBy("device_id").agg(F.count("*").alias("accounts")), "device_id").checkpoint()
+    pairs = written(pairs.join(pairs.groupBy("device_id").agg(F.count("*").alias("accounts")), "device_id"), f"{folder}/pairs")
     known = known_fraud_accounts(orders, outcomes).withColumn("known_fraud", F.lit(1))
     users = (pairs.groupBy("user_id").agg(F.count("*").alias("devices"), F.count_if(F.col("accounts") > 1).alias("shared_devices"))
              .join(known, "user_id", "left").fillna(0, ["known_fraud"])
              .withColumn("weight", 1 / (F.col("devices") - (1 - restart) * (F.col("devices") - F.col("shared_devices")))))
+    users = written(users, f"{folder}/users")
     frauds = users.agg(F.sum("known_fraud")).first()[0]
     if not frauds:
         return users.select("user_id", "known_fraud", F.lit(0.0).alias("suspicion"))
-    users = users.withColumn("given", F.col("known_fraud") / frauds).checkpoint()
+    users = users.withColumn("given", F.col("known_fraud") / frauds)
     links = pairs.where("accounts > 1").join(users.select("user_id", "shared_devices", "weight", "given"), "user_id")
-    devices = balanced_devices(links, restart, tolerance)
+    devices = balanced_devices(links, restart, tolerance, folder)
     through = pairs.where("accounts > 1").join(devices, "device_id").groupBy("user_id").agg(F.sum("y").alias("passed"))
     suspicion = F.col("devices") * F.col("weight") * (restart * F.col("given") + (1 - restart) * F.coalesce("passed", F.lit(0.0)))
     return users.join(through, "user_id", "left").select("user_id", "known_fraud", suspicion.alias("suspicion"))
