@@ -1,35 +1,24 @@
-"""Exact and approximate quantiles that never gather a column into one task.
+"""Exact and approximate quantiles that never gather a column into one task or on the driver.
 
 ``exact_quantiles`` follows the linear-interpolation definition: the value at
-fractional rank q * (n - 1) of the sorted non-null values. It brackets each
-target rank with Spark's ``percentile_approx`` sketch (rank error at most
-n / accuracy), counts the rows below the bracket, and resolves the exact ranks
-among the distinct values inside it. Only the bracket's distinct values, a
-sliver of the data, meet in one place; everything else is a partial aggregate.
-If a bracket misses its target ranks (possible only for small inputs) that
-side of the bracket is opened, so the answer is exact in every case.
-
-Like ``DataFrame.stat.approxQuantile`` these are actions: they run two passes
-over a persisted projection of the needed columns and return plain numbers,
-which then enter later plans as literals. The bracket's value counts come back
-to the driver only when it holds at most ``MAX_BRACKET_VALUES`` distinct
-values; a bracket with more (a column with nearly one value per row over
-billions of rows) is first narrowed by a sketch over the rows inside it, which
-shrinks its rank span about a thousandfold per pass, so what reaches the
-driver stays bounded however large the input.
+fractional rank q * (n - 1) of the sorted non-null values. For each rank wanted, a
+``percentile_approx`` sketch names a value close to it and one on either side. One more
+pass counts the rows below and at these values, which either settles the rank or leaves
+the interval between two of them. The search then goes on among the rows inside, with
+the interval's ends left out, so it always ends and repeated values can't hold it up.
+Each turn leaves about a thousandth of the rows; three turns settle a billion.
+
+Like ``DataFrame.stat.approxQuantile`` these are actions and return plain numbers, which
+then enter later plans as literals. Only a few counts per quantile reach the driver.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
-# Half-width of the bracket, in quantile units; three times the sketch's rank error.
-MARGIN = 3.0 / ACCURACY
-# Most distinct values of one bracket that are brought to the driver.
-MAX_BRACKET_VALUES = 100_000
 
 
 def approx_quantiles(df: DataFrame, specs: dict[str, tuple[str, float]], accuracy: int = ACCURACY) -> dict:
@@ -39,138 +28,62 @@ def approx_quantiles(df: DataFrame, specs: dict[str, tuple[str, float]], accurac
     return {name: row[name] for name in specs}
 
 
-def exact_quantiles(df: DataFrame, specs: dict[str, tuple[str, float]], accuracy: int = ACCURACY,
-                    max_bracket_values: int = MAX_BRACKET_VALUES) -> dict:
-    """``name -> (column, q)`` to exact linearly interpolated quantiles (None if no value).
-
-    Two passes in the usual case: one for counts and sketch brackets, one that
-    counts the rows below each bracket and the rows of each distinct value
-    inside it. A bracket with more than ``max_bracket_values`` distinct values
-    is narrowed by a sketch over its own rows and counted again. If a bracket
-    misses its target ranks (small inputs) that side of the bracket is opened,
-    or after a narrowing, the verified outer bracket is used, so the answer is
-    exact in every case.
-    """
-    cols = sorted({c for c, _ in specs.values()})
-    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
+def exact_quantiles(df: DataFrame, specs: dict[str, tuple[str, float]], accuracy: int = ACCURACY) -> dict:
+    """``name -> (column, q)`` to exact linearly interpolated quantiles (None if no value)."""
+    columns = sorted({c for c, _ in specs.values()})
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        aggs = []
-        for name, (c, q) in specs.items():
-            aggs.append(F.count(c).alias(f"{name}__n"))
-            aggs.append(F.percentile_approx(c, F.array(F.lit(max(0.0, q - MARGIN)), F.lit(min(1.0, q + MARGIN))),
-                                            F.lit(accuracy)).alias(f"{name}__b"))
-        first = values.agg(*aggs).first()
-        plan = {}
-        for name, (c, q) in specs.items():
-            n = first[f"{name}__n"]
-            if n:
-                pos = q * (n - 1)
-                lo, hi = first[f"{name}__b"]
-                plan[name] = dict(column=c, pos=pos, k0=int(pos // 1), k1=int(-(-pos // 1)), lo=lo, hi=hi,
-                                  outer=None, force=False)
-        results = {name: None for name in specs}
-        pending = dict(plan)
-        while pending:
-            counts = _bracket_counts(values, pending, max_bracket_values)
-            retry, narrow = {}, {}
-            for name, p in pending.items():
-                below, inside_n, inside = counts.get(name, (0, 0, []))
-                missed_low = below > p["k0"] and p["lo"] is not None
-                missed_high = below + inside_n <= p["k1"] and p["hi"] is not None
-                if missed_low or missed_high:
-                    if p["outer"] is not None:
-                        retry[name] = {**p, "lo": p["outer"][0], "hi": p["outer"][1], "outer": None, "force": True}
-                    else:
-                        retry[name] = {**p, "lo": None if missed_low else p["lo"],
-                                       "hi": None if missed_high else p["hi"]}
-                    continue
-                if inside is None:
-                    narrow[name] = (p, below, inside_n)
-                    continue
-                v0, v1 = _value_at(inside, below, p["k0"]), _value_at(inside, below, p["k1"])
-                results[name] = v0 + (v1 - v0) * (p["pos"] - p["k0"])
-            for name, (lo, hi) in _narrowed_brackets(values, narrow, accuracy).items():
-                p = narrow[name][0]
-                if (lo, hi) == (p["lo"], p["hi"]):
-                    retry[name] = {**p, "force": True}
-                else:
-                    retry[name] = {**p, "lo": lo, "hi": hi, "outer": (p["lo"], p["hi"])}
-            pending = retry
-        return results
+        sizes = values.agg(*[F.count(c).alias(c) for c in columns]).first()
+        places = {name: (c, q * (sizes[c] - 1)) for name, (c, q) in specs.items() if sizes[c]}
+        ranks = {(c, rank) for c, at in places.values() for rank in (int(at // 1), int(-(-at // 1)))}
+        found = _values_at(values, sorted(ranks), {c: sizes[c] for c in columns}, accuracy)
     finally:
         values.unpersist()
-
-
-def _in_bracket(v, lo, hi):
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (v >= lo)
-    if hi is not None:
-        cond = cond & (v <= hi)
-    return cond
-
-
-def _narrowed_brackets(values: DataFrame, narrow: dict, accuracy: int) -> dict:
-    """A tighter (lo, hi) per quantile from a sketch over the rows inside its current bracket."""
-    if not narrow:
-        return {}
-    aggs = []
-    for name, (p, below, inside_n) in narrow.items():
-        v = F.col(p["column"])
-        f0 = max(0.0, (p["k0"] - below) / inside_n - MARGIN)
-        f1 = min(1.0, (p["k1"] - below + 1) / inside_n + MARGIN)
-        aggs.append(F.percentile_approx(F.when(_in_bracket(v, p["lo"], p["hi"]), v),
-                                        F.array(F.lit(f0), F.lit(f1)), F.lit(accuracy)).alias(name))
-    row = values.agg(*aggs).first()
-    return {name: tuple(row[name]) for name in narrow}
-
-
-def _bracket_counts(values: DataFrame, plan: dict, max_values: int) -> dict:
-    """Per quantile: rows below its bracket, rows inside it, and (value, rows) for values inside it.
-
-    The value list is None when the bracket holds more than ``max_values``
-    distinct values (unless the quantile is marked ``force``); only the
-    per-quantile totals then come back to the driver.
-    """
-    parts = []
-    for name, p in plan.items():
-        v = F.col(p["column"])
-        below = (v < p["lo"]) if p["lo"] is not None else F.lit(False)
-        above = (v > p["hi"]) if p["hi"] is not None else F.lit(False)
-        key = F.when(v.isNull() | above, F.lit(None)).when(below, F.lit(None).cast("double")).otherwise(v)
-        parts.append(F.struct(F.lit(name).alias("q"), below.alias("below"), key.alias("v"),
-                              (v.isNotNull() & ~above).alias("keep")))
-    grouped = (values.select(F.explode(F.array(*parts)).alias("p"))
-               .where(F.col("p.keep"))
-               .groupBy(F.col("p.q").alias("q"), F.col("p.below").alias("below"), F.col("p.v").alias("v"))
-               .agg(F.count("*").alias("cnt"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        inside_row = ~F.col("below")
-        stats = (grouped.groupBy("q")
-                 .agg(F.coalesce(F.sum(F.when(F.col("below"), F.col("cnt"))), F.lit(0)).alias("below"),
-                      F.coalesce(F.sum(F.when(inside_row, F.col("cnt"))), F.lit(0)).alias("inside_n"),
-                      F.count(F.when(inside_row, 1)).alias("distinct"))
-                 .collect())
-        listed = [r["q"] for r in stats if r["distinct"] <= max_values or plan[r["q"]]["force"]]
-        inside: dict = {q: [] for q in listed}
-        if listed:
-            for r in grouped.where(inside_row & F.col("q").isin(listed)).select("q", "v", "cnt").collect():
-                inside[r["q"]].append((r["v"], r["cnt"]))
-    finally:
-        grouped.unpersist()
-    return {r["q"]: (r["below"], r["inside_n"], sorted(inside[r["q"]]) if r["q"] in inside else None)
-            for r in stats}
-
-
-def _value_at(inside: list, below: int, k: int) -> float:
-    """Value of zero-based rank ``k`` given the rows below and the sorted bracket counts."""
-    seen = below
-    for v, c in inside:
-        if seen + c > k:
-            return v
-        seen += c
-    raise ValueError("rank outside the bracket")
+    results = dict.fromkeys(specs)
+    for name, (c, at) in places.items():
+        low, high = found[c, int(at // 1)], found[c, int(-(-at // 1))]
+        results[name] = low + (high - low) * (at - at // 1)
+    return results
+
+
+def _values_at(values: DataFrame, ranks: list[tuple[str, int]], sizes: dict[str, int], accuracy: int) -> dict:
+    """The value at each (column, zero-based rank)."""
+    found = {}
+    # of each rank still open: the interval that holds it, ends excluded, the rows below it and those inside
+    open_ranks = {rank: (None, None, 0, sizes[rank[0]]) for rank in ranks}
+    while open_ranks:
+        named = list(open_ranks.items())
+        sketches = []
+        for (c, rank), (low, high, below, inside) in named:
+            share = (rank - below + 1) / inside
+            near = [F.lit(min(1.0, max(0.0, share + shift / accuracy))) for shift in (-3, 0, 3)]
+            sketches.append(F.percentile_approx(F.when(_between(F.col(c), low, high), F.col(c)), F.array(*near), F.lit(accuracy)))
+        guesses = values.agg(*[s.alias(str(i)) for i, s in enumerate(sketches)]).first()
+        counts = values.agg(*[F.count(F.when(test, 1)).alias(f"{i} {j} {side}")
+                              for i, ((c, _), _) in enumerate(named) for j, guess in enumerate(guesses[i])
+                              for side, test in (("below", F.col(c) < guess), ("to", F.col(c) <= guess))]).first()
+        open_ranks = {}
+        for i, ((c, rank), (low, high, below, inside)) in enumerate(named):
+            above = below + inside
+            for j, guess in enumerate(guesses[i]):
+                before, upto = counts[f"{i} {j} below"], counts[f"{i} {j} to"]
+                if before <= rank < upto:
+                    found[c, rank] = guess
+                    break
+                if upto <= rank:
+                    low, below = guess, upto
+                elif high is None or guess < high:
+                    high, above = guess, before
+            else:
+                open_ranks[c, rank] = (low, high, below, above - below)
+    return found
+
+
+def _between(value: Column, low: float | None, high: float | None) -> Column:
+    inside = F.lit(True)
+    if low is not None:
+        inside = inside & (value > low)
+    return inside if high is None else inside & (value < high)
 
 
 def quantile_row(df: DataFrame, specs: dict[str, tuple[str, float]], approx: bool = False) -> DataFrame:

@@ -28,12 +28,12 @@ class RiskData:
         self.raw = tables
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "RiskData":
-        """Read ``<root>/<table>.<fmt>`` for every raw table."""
+    def from_folder(cls, spark: SparkSession, root: str, fmt: str = "parquet", multi_line: bool = False) -> "RiskData":
+        """Read ``<root>/<table>.<fmt>`` for every raw table; ``multi_line`` for CSV texts with line breaks."""
         tables = {}
         for name in TABLES:
             table_fmt = "json" if (fmt == "csv" and name == "products") else fmt
-            tables[name] = read_table(spark, root, name, table_fmt, keep_extra=(name == "shop_orders"))
+            tables[name] = read_table(spark, root, name, table_fmt, name == "shop_orders", multi_line)
         return cls(spark, tables)
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -62,14 +62,18 @@ def _null_tokens(column: str) -> Column:
     return F.when(c.isin(*CSV_NULL_TOKENS), F.lit(None)).otherwise(c).alias(column)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str, keep_extra: bool = False) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, table: str, keep_extra: bool = False,
+                   multi_line: bool = False) -> DataFrame:
     """Read a headed CSV export: columns bind by header name, as text first.
 
+    A large file is split over many tasks. Only exports whose quoted texts hold line
+    breaks need ``multi_line``, which leaves each file to a single task.
+
     Reading every column as text and casting afterwards keeps binding by name
     (an explicit CSV schema would bind by position) and lets the missing-value
     markers become nulls before the typed cast.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
            .option("mode", "FAILFAST").csv(path))
     return conform(raw.select(*[_null_tokens(c) for c in raw.columns]), table, keep_extra)
 
@@ -81,11 +85,11 @@ def read_products_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet",
-               keep_extra: bool = False) -> DataFrame:
+               keep_extra: bool = False, multi_line: bool = False) -> DataFrame:
     if fmt == "parquet":
         return read_parquet_table(spark, root, table, keep_extra)
     if fmt == "csv":
-        return read_csv_table(spark, table_path(root, table, "csv"), table, keep_extra)
+        return read_csv_table(spark, table_path(root, table, "csv"), table, keep_extra, multi_line)
     if fmt == "json" and table == "products":
         return read_products_json(spark, table_path(root, table, "json"))
     raise ValueError(f"unsupported format {fmt!r} for {table}")

@@ -83,13 +83,13 @@ def test_keep_earliest_matches_brute_force(spark):
     assert got == sorted(best.values())
 
 
-@pytest.mark.parametrize("max_values", [1, 7, 50])
-def test_exact_quantiles_narrow_a_bracket_with_too_many_values(spark, max_values):
-    rnd = random.Random(max_values)
+@pytest.mark.parametrize("accuracy", [10, 100])
+def test_exact_quantiles_take_several_turns_with_a_coarse_sketch(spark, accuracy):
+    rnd = random.Random(accuracy)
     vals = [rnd.random() * 1e6 for _ in range(30000)] + [123.0] * 500 + [None] * 40
     df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(6)
     specs = {"p90": ("x", 0.9), "p95": ("x", 0.95), "p0": ("x", 0.0), "p50": ("x", 0.5), "p100": ("x", 1.0)}
-    got = exact_quantiles(df, specs, max_bracket_values=max_values)
+    got = exact_quantiles(df, specs, accuracy=accuracy)
     present = np.array([v for v in vals if v is not None])
     for name, (_, q) in specs.items():
         assert got[name] == pytest.approx(float(np.percentile(present, q * 100)), rel=1e-12, abs=1e-9)

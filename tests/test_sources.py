@@ -42,7 +42,7 @@ def test_csv_missing_value_tokens_read_as_null(spark, tmp_path):
     path.write_text("session_id,device_type,channel,ingested_ts,user_agent\n"
                     "S1,NA,organic,2024-01-01 10:00:00,\"Mozilla, multi\nline\"\n"
                     "S2,mobile,N/A,2024-01-02 10:00:00,null\n")
-    back = {r.session_id: r for r in read_csv_table(spark, str(path), "sessions").collect()}
+    back = {r.session_id: r for r in read_csv_table(spark, str(path), "sessions", multi_line=True).collect()}
     assert back["S1"].device_type is None
     assert back["S1"].user_agent == "Mozilla, multi\nline"
     assert back["S2"].channel is None and back["S2"].user_agent is None
