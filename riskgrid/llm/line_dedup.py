@@ -1,6 +1,6 @@
 """Near-duplicate lines across documents, by an exact set-similarity join.
 
-A line is the set of its word shingles. Two sets that share 80 % of their union
+A line is the set of its words, or of longer shingles. Two sets that share 80 % of their union
 must share one of the rarest few of each (the prefix), at compatible positions and
 with similar sizes. So lines meet by rare shingles only, and those that pass these
 filters are compared in full.
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from riskgrid.llm.hashing import LOWER_CASE, SpanHashes, mix, text_chunks, word_bounds
 from riskgrid.llm.storage import Workspace, only_keys
 
-CELLS = 1 << 16
+CELL_BITS = 20
+CELLS = 1 << CELL_BITS
 NEWLINE = 10
 
 
@@ -56,11 +57,11 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             for _, data, bounds in text_chunks(batch):
                 shingles, _ = line_shingles(data, bounds, width)
-                total += np.bincount((shingles >> np.uint64(48)).astype(np.int64), minlength=CELLS)
+                total += np.bincount((shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=CELLS)
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(total[cells])], schema=schema)
 
-    counts = np.zeros(CELLS, dtype=np.int64)
+    counts = np.zeros(CELLS, dtype=np.float32)
     for cell, n in docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n")).collect():
         counts[cell] = n
     return counts
@@ -69,7 +70,7 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 def line_sets(data: np.ndarray, bounds: np.ndarray, width: int, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of the lines, rarest first within each; where each line's begin; and each line's number."""
     words, line = line_shingles(data, bounds, width)
-    order = np.lexsort((words, rarity[(words >> np.uint64(48)).astype(np.int64)], line))
+    order = np.lexsort((words, rarity[(words >> np.uint64(64 - CELL_BITS)).astype(np.int64)], line))
     words, line = words[order], line[order]
     new = np.ones(len(words), dtype=bool)
     new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
@@ -119,45 +120,49 @@ def similar_enough(percent: int, shared: Column) -> Column:
 
 def repeated_classes(classes: DataFrame, texts: DataFrame, rarity: np.ndarray, percent: int, width: int,
                      work: Workspace) -> DataFrame:
-    """set_key of the line sets that resemble one whose first line comes earlier."""
-    listed = classes.select("set_key", "size", F.posexplode("shingles").alias("at", "shingle"))
+    """The numbers of the line sets that resemble one with a smaller number; numbers follow the sets' first lines."""
+    listed = classes.select("number", "size", F.posexplode("shingles").alias("at", "shingle"))
     shared = listed.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     members = work.keep(listed.join(shared, "shingle"))  # a list of one has no pair
-    members = work.keep(members.join(classes.select("set_key", "first"), "set_key"))
-    side = {x: members.select("shingle", *[F.col(c).alias(f"{x}_{c}") for c in ("set_key", "first", "size", "at")]) for x in "ab"}
+    side = {x: members.select("shingle", *[F.col(c).alias(f"{x}_{c}") for c in ("number", "size", "at")]) for x in "ab"}
+    done = [members]
 
     def compared(pairs: DataFrame) -> DataFrame:
         room = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))  # from the shared one on
-        pairs = work.keep(pairs.where((F.col("a_first") < F.col("b_first")) & similar_enough(percent, F.least("a_size", "b_size"))
-                                      & similar_enough(percent, room))
-                          .select("a_set_key", "a_first", "b_set_key", "b_first").distinct())
-        lines = (pairs.select(F.col("a_set_key").alias("set_key"), F.col("a_first.doc").alias("doc"))
-                 .unionByName(pairs.select(F.col("b_set_key").alias("set_key"), F.col("b_first.doc").alias("doc"))).distinct())
+        pairs = work.keep(pairs.where((F.col("a_number") < F.col("b_number")) & similar_enough(percent, F.least("a_size", "b_size"))
+                                      & similar_enough(percent, room)).select("a_number", "b_number").distinct())
+        involved = pairs.select(F.explode(F.array("a_number", "b_number")).alias("number")).distinct()
+        lines = work.keep(classes.join(involved, "number").select("number", "set_key", F.col("first.doc").alias("doc")))
         sources = only_keys(texts, lines.select("doc").distinct(), "doc").dropDuplicates(["doc"])
-        sets = (sets_of_lines(sources, rarity, percent, width, whole=True)
-                .join(lines, ["set_key", "doc"], "left_semi").groupBy("set_key").agg(F.first("shingles").alias("shingles")))
-        a, b = (sets.select(F.col("set_key").alias(f"{x}_set_key"), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-        both = (pairs.join(a, "a_set_key").join(b, "b_set_key")
+        sets = work.keep(sets_of_lines(sources, rarity, percent, width, whole=True).select("doc", "set_key", "shingles")
+                         .join(lines, ["set_key", "doc"]).groupBy("number").agg(F.first("shingles").alias("shingles")))
+        done.extend([pairs, lines, sets])
+        a, b = (sets.select(F.col("number").alias(f"{x}_number"), F.col("shingles").alias(f"{x}_set")) for x in "ab")
+        both = (pairs.join(a, "a_number").join(b, "b_number")
                 .withColumns({"a_size": F.size("a_set"), "b_size": F.size("b_set")}))
-        return both.where(similar_enough(percent, F.size(F.array_intersect("a_set", "b_set")))).select(
-            F.col("b_set_key").alias("set_key")).distinct()
-
-    leaders = side["a"].groupBy("shingle").agg(F.min(F.struct("a_first", "a_set_key", "a_size", "a_at")).alias("a"))
-    by_leader = work.keep(compared(side["b"].join(leaders, "shingle").select("*", "a.*")))
-    left = side["b"].join(by_leader.withColumnRenamed("set_key", "b_set_key"), "b_set_key", "left_anti")
-    later = left.join(leaders.select("shingle", F.col("a.a_set_key").alias("leader")), "shingle")
-    others = side["a"].join(leaders.select("shingle", F.col("a.a_set_key").alias("leader")), "shingle").where("a_set_key <> leader")
-    return by_leader.unionByName(compared(later.where("b_set_key <> leader").drop("leader").join(others.drop("leader"), "shingle")))
-
-
-def remove_repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+        return work.keep(both.where(similar_enough(percent, F.size(F.array_intersect("a_set", "b_set"))))
+                         .select(F.col("b_number").alias("number")).distinct())
+
+    leaders = side["a"].groupBy("shingle").agg(F.min(F.struct("a_number", "a_size", "a_at")).alias("a"))
+    by_leader = compared(side["b"].join(leaders, "shingle").select("b_number", "b_size", "b_at", "a.*"))
+    left = side["b"].join(by_leader.withColumnRenamed("number", "b_number"), "b_number", "left_anti")
+    led = leaders.select("shingle", F.col("a.a_number").alias("leader"))
+    later = left.join(led, "shingle").where("b_number <> leader").drop("leader")
+    others = side["a"].join(led, "shingle").where("a_number <> leader").drop("leader")
+    found = by_leader.unionByName(compared(later.join(others, "shingle")))
+    for table in done:
+        work.drop(table)
+    return found
+
+
+def remove_repeated_lines(docs: DataFrame, percent: int = 80, width: int = 1) -> DataFrame:
     """``docs`` without the lines that resemble an earlier line, and with their number as ``n_removed``.
 
     Lines come in order of doc_id, then of their place in the text. A line goes if
     an earlier one, in the same text or another, shares at least ``percent`` of
-    their distinct shingles of ``width`` words (split at white space, A-Z in lower
-    case). The words of a shorter line make one shingle, so it goes if an earlier
-    line has the same words. Lines without words stay. Every row stays, if need be with an empty text; null texts stay null.
+    their distinct words (split at white space, A-Z in lower case), or of their
+    shingles of ``width`` words. The words of a line shorter than ``width`` make one
+    shingle, so it goes if an earlier line has the same words. Lines without words stay. Every row stays, if need be with an empty text; null texts stay null.
     Rows that repeat both doc_id and text count as one and are treated alike. An
     input column n_removed is replaced.
 
@@ -169,19 +174,20 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5) ->
     row_key = F.xxhash64("doc_id", "text")
     texts = docs.where(F.col("text").isNotNull()).select(row_key.alias("doc"), "doc_id", "text")
     rarity = shingle_counts(texts, width)
-    ids = F.struct(F.col("doc_id"), F.col("doc"), F.col("line"))
-    lines = sets_of_lines(texts, rarity, percent, width)
+    place = F.struct(F.col("doc_id"), F.col("doc"), F.col("line"))
     order = docs.select(row_key.alias("doc"), "doc_id").distinct()
-    lines = work.keep(lines.join(order, "doc").select("set_key", "size", "shingles", ids.alias("place")))
-    classes = work.keep(lines.groupBy("set_key").agg(F.min("place").alias("first"), F.first("size").alias("size"),
-                                                     F.first("shingles").alias("shingles")))
+    lines = work.keep(sets_of_lines(texts, rarity, percent, width).join(order, "doc").select("set_key", "size", "shingles", place.alias("place")))
+    classes = lines.groupBy("set_key").agg(F.min("place").alias("first"), F.first("size").alias("size"), F.first("shingles").alias("shingles"))
+    classes = work.keep(classes.orderBy("first").withColumn("number", F.monotonically_increasing_id()))
     again = repeated_classes(classes, texts, rarity, percent, width, work).withColumn("again", F.lit(True))
-    state = classes.select("set_key", "first").join(again, "set_key", "left")
+    state = classes.select("set_key", "first", "number").join(again, "number", "left")
     removed = (lines.select("set_key", "place").join(state, "set_key")
                .where(F.col("again").isNotNull() | (F.col("place") != F.col("first")))
-               .groupBy(F.col("place.doc").alias("removed_from")).agg(F.collect_set("place.line").alias("removed_lines")))
-    rest = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("removed_lines", at))
-    return (docs.drop("n_removed").join(removed, row_key == F.col("removed_from"), "left")
-            .withColumn("text", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
-            .withColumn("n_removed", F.coalesce(F.size("removed_lines"), F.lit(0)))
-            .drop("removed_from", "removed_lines"))
+               .groupBy(F.col("place.doc").alias("line_doc")).agg(F.collect_set("place.line").alias("lines")))
+    removed = removed.select(F.struct("line_doc", "lines").alias("lines of this row to remove"))
+    gone = F.col("lines of this row to remove")
+    rest = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains(gone.lines, at))
+    return (docs.drop("n_removed").join(removed, row_key == gone.line_doc, "left")
+            .withColumn("text", F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
+            .withColumn("n_removed", F.coalesce(F.size(gone.lines), F.lit(0)))
+            .drop("lines of this row to remove"))

@@ -20,13 +20,14 @@ from riskgrid.llm.storage import Workspace
 # byte-level split, so the words on its two sides can be encoded on their own.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
 RUN_WITH_SPACE = re.compile(r" \s|[^\S ] ")
-CACHED_WORDS = 1_000_000
+CACHED_BYTES = 16 << 20
+SHARD_BYTES = 32 << 20
 
 
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer file, remembering the ids of words seen.
 
-    The memory is emptied when it holds ``CACHED_WORDS`` words, so it stays
+    The memory is emptied when words and ids take ``CACHED_BYTES``, so it stays
     bounded on any corpus. New words are encoded together, as one text with a
     space before each word; every word then starts at the tokens that begin with
     a space.
@@ -36,11 +37,11 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.spaced[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, dtype="<u4")
@@ -61,9 +62,12 @@ class WordEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [WORD_START.split(text) if RUN_WITH_SPACE.search(text) else text.split(" ") for text in texts]
         first = self.ids([words.pop(0) for words in split])
-        if len(self.known) > CACHED_WORDS:
+        if self.known_bytes > CACHED_BYTES:
             self.known.clear()
-        self.learn(list(set().union(*split).difference(self.known)))
+            self.known_bytes = 0
+        new = list(set().union(*split).difference(self.known))
+        self.learn(new)
+        self.known_bytes += sum(len(word) + len(self.known[word]) for word in new)
         return [start.tobytes() + b"".join(map(self.known.__getitem__, words)) for start, words in zip(first, split)]
 
 
@@ -158,15 +162,17 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_rows: int = 50_000) -> DataFrame:
     """``pieces`` with sequence_id and offset, packed into as few sequences as possible.
 
-    Rows are dealt evenly over shards of about ``shard_rows``, and each task packs
-    its own shard, so no task grows with the corpus. Each shard leaves at most a
+    Rows are dealt evenly over shards of about ``shard_rows``, fewer if they carry
+    their ids, and each task packs its own shard, so no task grows with the corpus. Each shard leaves at most a
     few sequences partly filled. Lengths run from 1 to ``capacity``. ``pieces``
     is written to the checkpoint folder first, so a repeated task sees the same
     rows. Extra columns are kept, except sequence_id and offset, which are replaced.
     """
     work = Workspace(pieces.sparkSession, "packing")
     stored = work.keep(pieces.drop("sequence_id", "offset"))
-    shards = max(1, -(-stored.count() // shard_rows))
+    carried = F.sum(F.octet_length("ids")) if "ids" in stored.columns else F.lit(0)
+    size = stored.agg(F.count("*").alias("rows"), carried.alias("bytes")).first()
+    shards = max(1, -(-size.rows // shard_rows), -(-(size.bytes or 0) // SHARD_BYTES))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = list(batches)
