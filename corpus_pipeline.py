@@ -18,25 +18,45 @@ from riskgrid.llm.queries import read, tokenizer_file
 from riskgrid.llm.storage import Workspace
 
 
+def apart(docs: DataFrame, added: str, stage) -> DataFrame:
+    """``stage(docs)``, which adds the column ``added``; an input column of that name is set aside and comes back."""
+    aside = f"{added} of the input"
+    if added not in docs.columns:
+        return stage(docs).select(docs.columns)
+    done = stage(docs.withColumnRenamed(added, aside))
+    return done.select(*[F.col(f"`{aside if c == added else c}`").alias(c) for c in docs.columns])
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model scores 0.5 or more."""
-    scored = score_quality(docs, read(spark, sf_dir, "labels"), F.lit(True))
-    return scored.where("quality_score >= 0.5").select(docs.columns)
+    labels = read(spark, sf_dir, "labels")
+    return apart(docs, "quality_score", lambda rows: score_quality(rows, labels, F.lit(True)).where("quality_score >= 0.5"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that resemble earlier ones. Those left without any word go."""
-    left = remove_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars"))
-                               .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+    def clean(rows: DataFrame) -> DataFrame:
+        left = remove_repeated_lines(rows).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+        if "n_chars" not in rows.columns:
+            return left
+        return left.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars"))
+                               .otherwise(F.length("text")).cast(rows.schema["n_chars"].dataType))
+
+    return apart(docs, "n_removed", clean)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    others = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows that repeat both doc_id and text are reduced to one. Rows that share an id but
+    not their text can't be told apart by it and all stay.
+    """
+    again = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null").select("doc_id")
+    repeated = docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    once = docs.join(again, "doc_id", "left_anti").select(docs.columns).unionByName(repeated.select(docs.columns))
+    unclear = repeated.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    others = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct().join(unclear, "doc_id", "left_anti")
+    return once.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
