@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskgrid.llm.hashing import LOWER_CASE, SpanHashes, mix, text_chunks, word_bounds
 from riskgrid.llm.storage import Workspace, only_keys
 
-CELL_BITS = 20
+CELL_BITS = 18
 CELLS = 1 << CELL_BITS
 NEWLINE = 10
 
@@ -61,9 +61,9 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(total[cells])], schema=schema)
 
+    found = docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(CELLS, dtype=np.float32)
-    for cell, n in docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n")).collect():
-        counts[cell] = n
+    counts[found.column("cell").to_numpy()] = found.column("n").to_numpy()
     return counts
 
 
@@ -80,11 +80,13 @@ def line_sets(data: np.ndarray, bounds: np.ndarray, width: int, rarity: np.ndarr
 
 
 def sets_of_lines(docs: DataFrame, rarity: np.ndarray, percent: int, width: int, whole: bool = False) -> DataFrame:
-    """(doc, line, set_key, size, shingles) of each line with a word.
+    """(doc, line, set_key, size, low, high, shingles) of each line with a word.
 
-    ``shingles`` holds the prefix, or the whole set.
+    ``shingles`` holds the prefix, or the whole set. Every shingle flips one of the 128
+    bits in ``low`` and ``high``, so two sets differ in at least as many shingles as bits.
     """
     schema = pa.schema([("doc", pa.int64()), ("line", pa.int32()), ("set_key", pa.int64()), ("size", pa.int32()),
+                        ("low", pa.int64()), ("high", pa.int64()),
                         ("shingles", pa.list_(pa.int64() if whole else pa.int32()))])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,6 +97,9 @@ def sets_of_lines(docs: DataFrame, rarity: np.ndarray, percent: int, width: int,
                     continue
                 size = np.diff(np.append(first, len(words)))
                 key = mix(np.add.reduceat(mix(words), first) ^ np.bitwise_xor.reduceat(words, first))
+                bit = np.uint64(1) << (words & np.uint64(63))
+                upper = (words & np.uint64(64)) > 0
+                low, high = (np.bitwise_xor.reduceat(np.where(side, bit, np.uint64(0)), first).view(np.int64) for side in (~upper, upper))
                 breaks = line_breaks(data, bounds)
                 begins = np.concatenate([[0], breaks])[at]
                 row = np.searchsorted(bounds, begins, side="right") - 1
@@ -106,11 +111,11 @@ def sets_of_lines(docs: DataFrame, rarity: np.ndarray, percent: int, width: int,
                 values = chosen.view(np.int64) if whole else (chosen & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows.column("doc").to_numpy(zero_copy_only=False)[row]), pa.array(line, pa.int32()),
-                     pa.array(key.view(np.int64)), pa.array(size, pa.int32()),
+                     pa.array(key.view(np.int64)), pa.array(size, pa.int32()), pa.array(low), pa.array(high),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], schema=schema)
 
     kind = "long" if whole else "int"
-    return docs.select("doc", "text").mapInArrow(read, f"doc long, line int, set_key long, size int, shingles array<{kind}>")
+    return docs.select("doc", "text").mapInArrow(read, f"doc long, line int, set_key long, size int, low long, high long, shingles array<{kind}>")
 
 
 def similar_enough(percent: int, shared: Column) -> Column:
@@ -118,41 +123,92 @@ def similar_enough(percent: int, shared: Column) -> Column:
     return 100 * shared >= percent * (F.col("a_size") + F.col("b_size") - shared)
 
 
+def candidates(rows: dict[str, np.ndarray], percent: int, every: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers (a, b) of sets that share a shingle and may be similar, a before b.
+
+    ``rows`` are sorted by shingle and number. All lists are gone through side by side:
+    each turn sets the next member of every list against the members after it. A row is
+    done with its first candidate, unless ``every`` is set; then only ``wanted`` rows
+    look for candidates, and they find all.
+    """
+    size, room = rows["size"].astype(np.int64), (rows["size"] - rows["at"]).astype(np.int64)
+    begins = np.flatnonzero(np.concatenate([[True], rows["shingle"][1:] != rows["shingle"][:-1]]))
+    start = np.repeat(begins, np.diff(np.append(begins, len(size))))
+    left, turn, found = np.flatnonzero(rows["wanted"]), 0, []
+    while True:
+        left = left[start[left] + turn < left]
+        if not len(left):
+            break
+        a = start[left] + turn
+        both, shared = size[a] + size[left], np.minimum(room[a], room[left])
+        bits = sum(np.bitwise_count((rows[half][a] ^ rows[half][left]).view(np.uint64)).astype(np.int64) for half in ("low", "high"))
+        hit = ((100 * np.minimum(size[a], size[left]) >= percent * np.maximum(size[a], size[left]))
+               & (100 * shared >= percent * (both - shared)) & ((100 + percent) * bits <= (100 - percent) * both))
+        found.append((a[hit], left[hit]))
+        if not every:
+            left = left[~hit]
+        turn += 1
+    return tuple(np.concatenate(side) for side in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
+
+
+def candidate_pairs(members: DataFrame, percent: int, every: bool = False) -> DataFrame:
+    """Distinct (a_number, b_number) of the ``members`` of shingle lists that may be similar, a before b."""
+    names = ["shingle", "number", "size", "at", "low", "high", "wanted"]
+
+    def pairs(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        rows = {name: table.column(name).to_numpy() for name in names}
+        a, b = (rows["number"][side] for side in candidates(rows, percent, every))
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a_number", "b_number"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:  # a list may go on in the next batch
+            held.append(batch)
+            size += batch.num_rows
+            if size >= 100_000:
+                shingles = batch.column("shingle").to_numpy()
+                cut = int(np.searchsorted(shingles, shingles[-1]))
+                if cut:
+                    yield pairs([*held[:-1], batch.slice(0, cut)])
+                    held, size = [batch.slice(cut)], batch.num_rows - cut
+        if size:
+            yield pairs(held)
+
+    return (members.select(*names).repartition("shingle").sortWithinPartitions("shingle", "number")
+            .mapInArrow(compare, "a_number long, b_number long").distinct())
+
+
 def repeated_classes(classes: DataFrame, texts: DataFrame, rarity: np.ndarray, percent: int, width: int,
                      work: Workspace) -> DataFrame:
     """The numbers of the line sets that resemble one with a smaller number; numbers follow the sets' first lines."""
-    listed = classes.select("number", "size", F.posexplode("shingles").alias("at", "shingle"))
-    shared = listed.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    members = work.keep(listed.join(shared, "shingle"))  # a list of one has no pair
-    side = {x: members.select("shingle", *[F.col(c).alias(f"{x}_{c}") for c in ("number", "size", "at")]) for x in "ab"}
-    done = [members]
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        room = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))  # from the shared one on
-        pairs = work.keep(pairs.where((F.col("a_number") < F.col("b_number")) & similar_enough(percent, F.least("a_size", "b_size"))
-                                      & similar_enough(percent, room)).select("a_number", "b_number").distinct())
+    listed = classes.select("number", "size", "low", "high", F.posexplode("shingles").alias("at", "shingle"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The later sets of the pairs that reach ``percent``, by their full sets."""
         involved = pairs.select(F.explode(F.array("a_number", "b_number")).alias("number")).distinct()
         lines = work.keep(classes.join(involved, "number").select("number", "set_key", F.col("first.doc").alias("doc")))
         sources = only_keys(texts, lines.select("doc").distinct(), "doc").dropDuplicates(["doc"])
         sets = work.keep(sets_of_lines(sources, rarity, percent, width, whole=True).select("doc", "set_key", "shingles")
                          .join(lines, ["set_key", "doc"]).groupBy("number").agg(F.first("shingles").alias("shingles")))
-        done.extend([pairs, lines, sets])
         a, b = (sets.select(F.col("number").alias(f"{x}_number"), F.col("shingles").alias(f"{x}_set")) for x in "ab")
         both = (pairs.join(a, "a_number").join(b, "b_number")
                 .withColumns({"a_size": F.size("a_set"), "b_size": F.size("b_set")}))
-        return work.keep(both.where(similar_enough(percent, F.size(F.array_intersect("a_set", "b_set"))))
-                         .select(F.col("b_number").alias("number")).distinct())
-
-    leaders = side["a"].groupBy("shingle").agg(F.min(F.struct("a_number", "a_size", "a_at")).alias("a"))
-    by_leader = compared(side["b"].join(leaders, "shingle").select("b_number", "b_size", "b_at", "a.*"))
-    left = side["b"].join(by_leader.withColumnRenamed("number", "b_number"), "b_number", "left_anti")
-    led = leaders.select("shingle", F.col("a.a_number").alias("leader"))
-    later = left.join(led, "shingle").where("b_number <> leader").drop("leader")
-    others = side["a"].join(led, "shingle").where("a_number <> leader").drop("leader")
-    found = by_leader.unionByName(compared(later.join(others, "shingle")))
-    for table in done:
-        work.drop(table)
-    return found
+        found = work.keep(both.where(similar_enough(percent, F.size(F.array_intersect("a_set", "b_set"))))
+                          .select(F.col("b_number").alias("number")).distinct())
+        work.drop(lines)
+        work.drop(sets)
+        return found
+
+    pairs = work.keep(candidate_pairs(listed.withColumn("wanted", F.lit(True)), percent))
+    found = similar(pairs)
+    # sets whose first candidates were not similar look at all others
+    left = work.keep(pairs.select(F.col("b_number").alias("number")).distinct().join(found, "number", "left_anti"))
+    lists = listed.join(left, "number", "left_semi").select("shingle").distinct()
+    again = (listed.join(lists, "shingle", "left_semi").join(left.withColumn("wanted", F.lit(True)), "number", "left")
+             .withColumn("wanted", F.coalesce("wanted", F.lit(False))))
+    more = work.keep(candidate_pairs(again, percent, every=True).join(pairs, ["a_number", "b_number"], "left_anti"))
+    return found.unionByName(similar(more))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80, width: int = 1) -> DataFrame:
@@ -166,8 +222,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, width: int = 1) ->
     Rows that repeat both doc_id and text count as one and are treated alike. An
     input column n_removed is replaced.
 
-    In the list of each rare shingle, lines are first compared with the earliest
-    one alone, so a line with very many near copies takes one comparison for each.
+    In the list of each rare shingle, a line first looks for one earlier line that may
+    be similar, so a line with very many near copies takes one comparison for each.
     Only lines that this leaves are compared with all earlier ones in their lists.
     """
     work = Workspace(docs.sparkSession, "line-dedup")
@@ -176,8 +232,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, width: int = 1) ->
     rarity = shingle_counts(texts, width)
     place = F.struct(F.col("doc_id"), F.col("doc"), F.col("line"))
     order = docs.select(row_key.alias("doc"), "doc_id").distinct()
-    lines = work.keep(sets_of_lines(texts, rarity, percent, width).join(order, "doc").select("set_key", "size", "shingles", place.alias("place")))
-    classes = lines.groupBy("set_key").agg(F.min("place").alias("first"), F.first("size").alias("size"), F.first("shingles").alias("shingles"))
+    lines = work.keep(sets_of_lines(texts, rarity, percent, width).join(order, "doc").withColumn("place", place).drop("doc", "doc_id", "line"))
+    classes = lines.groupBy("set_key").agg(F.min("place").alias("first"), *[F.first(c).alias(c) for c in ("size", "low", "high", "shingles")])
     classes = work.keep(classes.orderBy("first").withColumn("number", F.monotonically_increasing_id()))
     again = repeated_classes(classes, texts, rarity, percent, width, work).withColumn("again", F.lit(True))
     state = classes.select("set_key", "first", "number").join(again, "number", "left")

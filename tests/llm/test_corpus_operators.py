@@ -102,7 +102,7 @@ def test_repeated_lines(spark):
 def test_repeated_short_lines(spark):
     docs = spark.createDataFrame([(1, "All rights reserved.\n\nAll rights", "c", 1), (2, "\n all  Rights reserved.\nrights all\nAll rights", "c", 1)], DOCS)
     got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs).collect()}
-    assert got == {1: ("All rights reserved.\n\nAll rights", 0), 2: ("\nrights all", 2)}
+    assert got == {1: ("All rights reserved.\n\nAll rights", 0), 2: ("", 3)}  # the order of the words doesn't count
 
 
 def test_embedding_links_match_brute_force(spark):
