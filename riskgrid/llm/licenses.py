@@ -42,6 +42,24 @@ def creative_commons_notices() -> list[tuple[str, str]]:
     return found
 
 
+# Licenses by their SPDX identifier, with the names that notices use.
+NAMES = {
+    "MIT": ("MIT License",), "ISC": ("ISC License",), "0BSD": ("Zero-Clause BSD License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"), "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
+    "BSD": ("BSD License",), "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License v2.0"), "Unlicense": ("Unlicense",),
+    "BSL-1.0": ("Boost Software License, Version 1.0",), "Artistic-2.0": ("Artistic License 2.0",), "Zlib": ("zlib License",),
+}
+OTHER_IDENTIFIERS = ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0")
+
+
+def named_notices() -> list[tuple[str, str]]:
+    """Notices that give a license by its name or its SPDX tag."""
+    named = [(license, f"under the [{name}]") for license, names in NAMES.items() for name in names]
+    return named + [(license, f"[SPDX-License-Identifier: {license}]") for license in (*NAMES, *OTHER_IDENTIFIERS)]
+
+
 # Notices and standard header texts of common licenses: (license, text). The words in
 # brackets tell a license from similar ones, so a text must hold them as they are.
 NOTICES = [
@@ -51,7 +69,13 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the [Apache License, Version 2.0]."),
     ("BSD", "[Redistribution and use in source and binary forms], with or without modification, are permitted "
             "provided that the following conditions are met"),
-    *gnu_notices(), *creative_commons_notices(),
+    ("Apache-2.0", "[Apache License Version 2.0, January 2004]"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
+    ("ISC", "[Permission to use, copy, modify, and/or distribute] this software for any purpose with or without fee is hereby granted"),
+    ("CC0-1.0", "[CC0 1.0 Universal]"), ("CC0-1.0", "under the [Creative Commons CC0 1.0] Universal"),
+    ("Unlicense", "This is free and unencumbered software [released into the public domain]"),
+    ("All rights reserved", "[All rights reserved]"),
+    *named_notices(), *gnu_notices(), *creative_commons_notices(),
 ]
 BANDS = 16
 

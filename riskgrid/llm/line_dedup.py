@@ -80,12 +80,12 @@ def line_sets(data: np.ndarray, bounds: np.ndarray, width: int, rarity: np.ndarr
 
 
 def sets_of_lines(docs: DataFrame, rarity: np.ndarray, percent: int, width: int, whole: bool = False) -> DataFrame:
-    """(doc, line, set_key, size, low, high, shingles) of each line with a word.
+    """(doc, doc_id, line, set_key, size, low, high, shingles) of each line with a word.
 
     ``shingles`` holds the prefix, or the whole set. Every shingle flips one of the 128
     bits in ``low`` and ``high``, so two sets differ in at least as many shingles as bits.
     """
-    schema = pa.schema([("doc", pa.int64()), ("line", pa.int32()), ("set_key", pa.int64()), ("size", pa.int32()),
+    schema = pa.schema([("doc", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32()), ("set_key", pa.int64()), ("size", pa.int32()),
                         ("low", pa.int64()), ("high", pa.int64()),
                         ("shingles", pa.list_(pa.int64() if whole else pa.int32()))])
 
@@ -110,12 +110,12 @@ def sets_of_lines(docs: DataFrame, rarity: np.ndarray, percent: int, width: int,
                 offsets = np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)
                 values = chosen.view(np.int64) if whole else (chosen & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows.column("doc").to_numpy(zero_copy_only=False)[row]), pa.array(line, pa.int32()),
+                    [rows.column("doc").take(pa.array(row)), rows.column("doc_id").take(pa.array(row)), pa.array(line, pa.int32()),
                      pa.array(key.view(np.int64)), pa.array(size, pa.int32()), pa.array(low), pa.array(high),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], schema=schema)
 
     kind = "long" if whole else "int"
-    return docs.select("doc", "text").mapInArrow(read, f"doc long, line int, set_key long, size int, low long, high long, shingles array<{kind}>")
+    return docs.select("doc", "doc_id", "text").mapInArrow(read, f"doc long, doc_id long, line int, set_key long, size int, low long, high long, shingles array<{kind}>")
 
 
 def similar_enough(percent: int, shared: Column) -> Column:
@@ -228,11 +228,10 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, width: int = 1) ->
     """
     work = Workspace(docs.sparkSession, "line-dedup")
     row_key = F.xxhash64("doc_id", "text")
-    texts = docs.where(F.col("text").isNotNull()).select(row_key.alias("doc"), "doc_id", "text")
+    texts = docs.where(F.col("text").isNotNull()).select(row_key.alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     rarity = shingle_counts(texts, width)
     place = F.struct(F.col("doc_id"), F.col("doc"), F.col("line"))
-    order = docs.select(row_key.alias("doc"), "doc_id").distinct()
-    lines = work.keep(sets_of_lines(texts, rarity, percent, width).join(order, "doc").withColumn("place", place).drop("doc", "doc_id", "line"))
+    lines = work.keep(sets_of_lines(texts, rarity, percent, width).withColumn("place", place).drop("doc", "doc_id", "line"))
     classes = lines.groupBy("set_key").agg(F.min("place").alias("first"), *[F.first(c).alias(c) for c in ("size", "low", "high", "shingles")])
     classes = work.keep(classes.orderBy("first").withColumn("number", F.monotonically_increasing_id()))
     again = repeated_classes(classes, texts, rarity, percent, width, work).withColumn("again", F.lit(True))

@@ -22,10 +22,12 @@ from riskgrid.llm.storage import labelled_sample
 
 WORD = re.compile(r"[^\W_]+|[.!?;\n]")
 STEM_LENGTHS = (4, 5, 6, 7)
+# Least weight of a plain match over negated and reported ones, and of an aimed match over a plain one.
+INSULT_STEPS, THREAT_STEPS = (0.5, 0.5), (1.0, 4.0)
 
 # Closed word classes of the grammar in English, French, German and Spanish.
 TARGETS = frozenset("you your yourself tu toi vous te ton votre du dich dir ihr euch dein usted tú ti vosotros".split())
-NEGATIONS = frozenset("not never no isn't aren't ne pas jamais nicht kein keine nie nunca jamás".split())
+NEGATIONS = frozenset("not never no isn aren wasn weren ain ne pas jamais nicht kein keine nie nunca jamás".split())
 REPORTS = frozenset("said says called reported quoted wrote dit disait écrit sagte schrieb nannte dijo llamó escribió".split())
 THREATS = frozenset("kill hurt destroy beat tuer frapper détruire töten schlagen zerstören matar golpear destruir".split())
 
@@ -71,8 +73,10 @@ def compose(first: Transducer, second: Transducer, symbols) -> Transducer:
 
 
 SYMBOLS = (INSULT, THREAT, TARGET, NEGATION, REPORT, END)
+# "kill you": the person named after a plain threat makes it an aimed one.
+THREATENED = Transducer({("", THREAT): ("on", THREAT), ("on", TARGET): ("", f"aimed {THREAT}"), ("on", END): ("", END)})
 GRAMMAR = compose(compose(context(REPORT, "reported", "clause"), context(NEGATION, "negated", "next"), SYMBOLS),
-                  context(TARGET, "aimed", "clause"), SYMBOLS)
+                  compose(context(TARGET, "aimed", "clause"), THREATENED, (*SYMBOLS, *KINDS)), SYMBOLS)
 
 
 def terms(word: str) -> list[str]:
@@ -127,25 +131,42 @@ def insult_lexicon(counts: pd.DataFrame, toxic_docs: int, clean_docs: int, least
     return dict(zip(counts["term"][keep], odds[keep]))
 
 
-def fit_match_weights(x: np.ndarray, y: np.ndarray, l2: float = 0.05, steps: int = 30) -> np.ndarray:
-    """Logistic regression by Newton steps; the last column is the bias and is not shrunk."""
-    w = np.zeros(x.shape[1])
+def context_shares() -> tuple[np.ndarray, np.ndarray]:
+    """How a kind's weight is made up of parts, and the least value of each part.
+
+    Of an insult or threat, a reported and a negated one weigh something from 0 up, a
+    plain one more than both together, and one aimed at a person more than a plain one. So
+    the grammar's contexts count in their order, whatever the labelled documents hold.
+    """
+    group = np.array([[1, 1, 1, 0], [1, 1, 1, 1], [0, 1, 0, 0], [1, 0, 0, 0]])  # plain, aimed, negated, reported
+    parts = np.kron(np.eye(4), group)  # insults and threats, as damped sums and per 100 words
+    least = np.concatenate([[0, 0, *INSULT_STEPS, 0, 0, *THREAT_STEPS], np.zeros(8)])
+    return np.block([[parts, np.zeros((16, 1))], [np.zeros((1, 16)), np.ones((1, 1))]]), np.append(least, -np.inf)
+
+
+def fit_match_weights(x: np.ndarray, y: np.ndarray, l2: float = 0.05, steps: int = 60) -> np.ndarray:
+    """Logistic regression by Newton steps under the order of contexts; the last column is the bias and is not shrunk."""
+    shares, least = context_shares()
+    x = x @ shares
+    w = np.maximum(least, 0.0)
     penalty = np.full(x.shape[1], l2)
     penalty[-1] = 1e-3
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty + 1e-6)
-        change = np.linalg.solve(hessian, x.T @ (y - p) - penalty * w)
-        w += change * min(1, 5 / max(1e-9, np.abs(change).max()))
-    return w
+        slope = x.T @ (y - p) - penalty * w
+        free = (w > least) | (slope > 0)
+        hessian = (x[:, free] * (p * (1 - p))[:, None]).T @ x[:, free] + np.diag(penalty[free] + 1e-6)
+        change = np.linalg.solve(hessian, slope[free])
+        w[free] = np.maximum(least[free], w[free] + change * min(1, 2 / max(1e-9, np.abs(change).max())))
+    return shares @ w
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training, max_rows: int = 20_000,
-                       max_terms: int = 5_000, least_evidence: float = 14.0) -> ToxicityModel:
+                       least_evidence: float = 14.0) -> ToxicityModel:
     """Learn lexicon and match weights from at most ``max_rows`` labelled documents.
 
-    Spark counts the terms; the ``max_terms`` most frequent in toxic documents
-    that pass the evidence test make the lexicon. Without labelled rows of both
+    Spark counts the terms and brings back those far more frequent in toxic documents;
+    those that pass the evidence test make the lexicon. The sample bounds their number. Without labelled rows of both
     classes the lexicon is empty and every text gets the same score.
     """
     @F.pandas_udf("array<string>")
@@ -158,7 +179,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training, max_rows: i
     counts = (sample.select(F.explode(document_terms("text")).alias("term"), "label")
               .groupBy("term").agg(toxic.alias("toxic"), (F.count("*") - toxic).alias("clean"))
               .where((F.col("toxic") >= 2) & (F.col("toxic") * max(1, sizes[0.0]) > 7 * F.col("clean") * max(1, sizes[1.0])))
-              .orderBy(F.desc("toxic"), "clean", "term").limit(max_terms).toPandas())
+              .orderBy("term").toPandas())
     lexicon = insult_lexicon(counts, sizes[1.0], sizes[0.0], least_evidence)
     model = ToxicityModel(lexicon, np.zeros(2 * len(KINDS) + 1))
 
