@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgrid.llm.components import connected_components
+from riskgrid.llm.embedding_links import joined
 from riskgrid.llm.hashing import LOWER_CASE, SpanHashes, mix, text_chunks, word_bounds
 from riskgrid.llm.storage import Workspace, only_keys
 
 SLOTS = 1 << 18
 ROWS, BANDS = 5, 32
+BLOCK, BLOCK_SHINGLES = 256, 1 << 20
+VOCABULARY = 2048
 
 
 @lru_cache(maxsize=1)
@@ -101,13 +104,15 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def open_pairs(members: DataFrame) -> DataFrame:
-    """Buckets that still hold documents of different groups: their largest group, the number of
-    documents outside it, and the number of pairs across groups."""
-    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    """Buckets that still hold documents of different groups: their largest group, the number of pairs
+    across groups, and the documents and shingles in all and outside the largest group."""
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"))
     total, alike = F.sum("n"), F.sum(F.col("n") * F.col("n"))
-    return (sizes.groupBy("bucket").agg(F.max_by("component", "n").alias("main"), (total - F.max("n")).alias("others"),
-                                        ((total * total - alike) / 2).cast("long").alias("pairs"))
-            .where("pairs > 0"))
+    return (sizes.groupBy("bucket").agg(F.max(F.struct("n", "component", "shingles")).alias("top"), total.alias("all"),
+                                        F.sum("shingles").alias("all_shingles"), ((total * total - alike) / 2).cast("long").alias("pairs"))
+            .where("pairs > 0")
+            .select("bucket", "pairs", "all", "all_shingles", F.col("top.component").alias("main"),
+                    (F.col("all") - F.col("top.n")).alias("others"), (F.col("all_shingles") - F.col("top.shingles")).alias("other_shingles")))
 
 
 def leader_pairs(members: DataFrame) -> DataFrame:
@@ -118,28 +123,61 @@ def leader_pairs(members: DataFrame) -> DataFrame:
                     F.col("size").alias("b_size")))
 
 
-def remaining_pairs(members: DataFrame, chunk: int = 50) -> DataFrame:
-    """Every pair of documents that shares a bucket and is in different groups, once.
-
-    The documents outside a bucket's largest group meet the bucket in lists of
-    about ``chunk``, and a pair counts only in the first bucket that both share,
-    so pairs are made once and none inside a group.
+def shared_counts(a: pa.ListArray, b: pa.ListArray) -> np.ndarray:
+    """The number of values that each set of ``a`` shares with each set of ``b``."""
+    known = np.unique(b.flatten().to_numpy())
+    places = []
+    for sets in (a, b):
+        values = sets.flatten().to_numpy()
+        row = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+        at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+        hit = known[at] == values
+        order = np.argsort(at[hit], kind="stable")
+        places.append((row[hit][order], at[hit][order]))
+    shared = np.zeros((len(a), len(b)))
+    for first in range(0, len(known), VOCABULARY):
+        tables = []
+        for sets, (row, at) in zip((a, b), places):
+            part = slice(*np.searchsorted(at, [first, first + VOCABULARY]))
+            table = np.zeros((len(sets), min(VOCABULARY, len(known) - first)), dtype=np.float32)
+            table[row[part], at[part] - first] = 1
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    return shared
+
+
+def links_in_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all documents of a bucket which similar pairs join.
+
+    The documents outside a bucket's largest group are listed in blocks, and each
+    block meets the whole bucket, slice by slice. A task compares the full sets of
+    one block and one slice. It returns each linked document beside the smallest one
+    that it reaches there, never the pairs.
     """
-    own = members.groupBy("id").agg(F.collect_list("bucket").alias("own"))
-    members = members.join(own, "id")
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("others") / chunk))
-    lists = (members.where(F.col("component") != F.col("main")).groupBy("bucket", part.alias("part"))
-             .agg(F.collect_list(F.struct("id", "component", "size", "own")).alias("others")))
-
-    def counts(x):
-        return ((x["component"] != F.col("component"))
-                & ((F.col("component") == F.col("main")) | (F.col("id") < x["id"]))
-                & (F.array_min(F.array_intersect(F.col("own"), x["own"])) == F.col("bucket")))
-
-    return (members.drop("others").join(lists, "bucket")
-            .select("id", "size", F.explode(F.filter("others", counts)).alias("other"))
-            .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b"),
-                    F.col("size").alias("a_size"), F.col("other.size").alias("b_size")))
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        ids, listed = rows.column("id").to_numpy(), rows.column("listed").to_numpy()
+        sides = [rows.filter(pa.array(side)).column("shingles").combine_chunks() for side in (~listed, listed)]
+        size = [side.value_lengths().to_numpy() for side in sides]
+        if not len(size[0]) or not len(size[1]):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        shared = shared_counts(*sides)
+        i, j = np.nonzero(100 * shared >= percent * (size[0][:, None] + size[1] - shared))
+        names, row = np.unique(ids, return_inverse=True)
+        root = joined(row[~listed][i], row[listed][j], len(names))
+        linked = np.flatnonzero(root != np.arange(len(names)))
+        return pa.table({"a": names[linked], "b": names[root[linked]]})
+
+    blocks = F.greatest(F.ceil(F.col("others") / BLOCK), F.ceil(F.col("other_shingles") / BLOCK_SHINGLES))
+    slices = F.greatest(F.ceil(F.col("all") / (4 * BLOCK)), F.ceil(F.col("all_shingles") / BLOCK_SHINGLES))
+    place = F.xxhash64("id", "bucket")
+    listed = (members.where(F.col("component") != F.col("main"))
+              .select("id", "bucket", F.lit(True).alias("listed"), F.pmod(place, blocks).alias("block"),
+                      F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice")))
+    met = members.select("id", "bucket", F.lit(False).alias("listed"), F.pmod(place, slices).alias("slice"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"))
+    return (listed.unionByName(met).join(sets, "id").groupBy("bucket", "block", "slice")
+            .applyInArrow(compare, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -154,8 +192,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     In each band bucket every document is then compared with the bucket's leader,
     the smallest id, so a bucket of n near copies takes n comparisons. While
     leaders still join groups, the next smallest ids lead in turn. At the end
-    every pair that shares a bucket and is in different groups is compared, so no
-    candidate goes unchecked. With 32 bands of 5 rows a pair at 80 % misses all
+    every pair that shares a bucket and is in different groups is compared inside the
+    tasks, in blocks, so no candidate goes unchecked and no list of pairs arises. With 32 bands of 5 rows a pair at 80 % misses all
     buckets with a probability of 3 in a million.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
@@ -173,10 +211,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     links, groups, before, left = None, None, None, None
     while not members.isEmpty():
         last = left is not None and (left <= enough or 2 * left > before)
-        pairs = remaining_pairs(members) if last else leader_pairs(members)
-        pairs = (pairs.where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-                 .select("a", "b").distinct())
-        found = work.keep(similar_pairs(pairs, sets, percent))
+        if last:
+            found = work.keep(links_in_buckets(members, sets, percent))
+        else:
+            pairs = (leader_pairs(members).where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
+                     .select("a", "b").distinct())
+            found = work.keep(similar_pairs(pairs, sets, percent))
         links = found if links is None else links.unionByName(found)
         groups = work.keep(connected_components(links, work))
         if last:

@@ -3,7 +3,8 @@
 Each window of a text has an anchor, the 32-byte string in it with the smallest
 hash, so equal windows have equal anchors. Runs of windows with one anchor are the
 segments that are compared. Segments that occur twice are repeated as a whole.
-Different segments with one anchor may share windows; suffix arrays over them show which.
+Different segments with one anchor may share windows, but only if they also agree in
+most of the bytes around it. Suffix arrays over those that do show which windows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from riskgrid.llm.storage import Workspace, only_keys
 from riskgrid.llm.suffix_array import permuted_prefixes, suffix_array
 
 GRAM = 32
+VIEWS = 4
 BLOCK = 600
 SEPARATOR = 0xFF  # no byte of UTF-8
 SPANS = "array<struct<first:long,last:long>>"
@@ -38,9 +40,28 @@ def anchors(grams: np.ndarray, reach: int) -> np.ndarray:
     return (np.minimum(to_end[:count], from_start[reach - 1:reach - 1 + count]) & low).astype(np.int64)
 
 
+def views(spans: SpanHashes, anchor: np.ndarray, start: np.ndarray, end: np.ndarray, size: int) -> pa.Array:
+    """Hashes of ``VIEWS`` stretches around the anchor of each segment, null where the segment is too short.
+
+    A window holds its anchor at some offset. The offsets are split into ranges, and all
+    windows with an offset in one range cover the same stretch around the anchor. So
+    segments that share a window have an equal view.
+    """
+    reach, found = size - GRAM, []
+    for least, most in ((reach * k // VIEWS, reach * (k + 1) // VIEWS) for k in range(VIEWS)):
+        first, last = anchor - least, anchor + GRAM + reach - most
+        inside = (first >= start) & (last <= end)
+        hashes = spans.of(np.where(inside, first, 0), np.where(inside, last, 0))
+        found.append(np.ma.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32), mask=~inside))
+    table = np.ma.stack(found, axis=1)
+    flat = pa.array(table.data.ravel(), mask=np.ma.getmaskarray(table).ravel())
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, VIEWS, dtype=np.int32)), flat)
+
+
 def segments(texts: DataFrame, size: int) -> DataFrame:
-    """(row, start, n, anchor, content): runs of ``n`` windows of ``size`` bytes that have one anchor."""
-    schema = pa.schema([("row", pa.int64()), ("start", pa.int64()), ("n", pa.int32()), ("anchor", pa.int64()), ("content", pa.int64())])
+    """(row, start, n, anchor, content, views): runs of ``n`` windows of ``size`` bytes that have one anchor."""
+    schema = pa.schema([("row", pa.int64()), ("start", pa.int64()), ("n", pa.int32()), ("anchor", pa.int64()), ("content", pa.int64()),
+                        ("views", pa.list_(pa.int32()))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,9 +81,19 @@ def segments(texts: DataFrame, size: int) -> DataFrame:
                 ids = rows.column("row").to_numpy()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[text[start]]), pa.array(start - bounds[text[start]]), pa.array((last - start + 1).astype(np.int32)),
-                     pa.array(grams[anchor[start]].view(np.int64)), pa.array(spans.of(start, last + size).view(np.int64))], schema=schema)
+                     pa.array(grams[anchor[start]].view(np.int64)), pa.array(spans.of(start, last + size).view(np.int64)),
+                     views(spans, anchor[start], start, last + size, size)], schema=schema)
+
+    return texts.select("row", "text").mapInArrow(cut, "row long, start long, n int, anchor long, content long, views array<int>")
+
 
-    return texts.select("row", "text").mapInArrow(cut, "row long, start long, n int, anchor long, content long")
+def with_partner(classes: DataFrame) -> DataFrame:
+    """The (anchor, content) of ``classes`` that have a view in common with another one of their anchor."""
+    several = classes.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    seen = (classes.join(several, "anchor").select("anchor", "content", F.posexplode("views").alias("view", "value"))
+            .where("value is not null"))
+    common = seen.groupBy("anchor", "view", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    return seen.join(common, ["anchor", "view", "value"]).select("anchor", "content").distinct()
 
 
 def repeated_windows(parts: list[bytes], size: int) -> list[np.ndarray]:
@@ -153,11 +184,12 @@ def remove_repeated_passages(docs: DataFrame, size: int = 400) -> DataFrame:
     texts = docs.select(row.alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     places = work.keep(segments(texts.where(F.length("text") * 4 >= size), size))
     classes = work.keep(places.groupBy("anchor", "content", "n").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("place")))
-    shared = classes.groupBy("anchor").agg(F.count("*").alias("classes")).where("classes > 1")
+        F.count("*").alias("copies"), F.min(F.struct("row", "start", "views")).alias("place")))
+    partners = work.keep(with_partner(classes.select("anchor", "content", "place.views")))
+    shared = partners.groupBy("anchor").agg(F.count("*").alias("classes"))
     blocks = F.ceil(F.col("classes") / BLOCK)
-    mixed = (classes.join(shared, "anchor").withColumn("own", F.pmod(F.xxhash64("content"), blocks))
-             .select("anchor", "content", "n", "place.*", "own", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    mixed = (classes.join(partners, ["anchor", "content"]).join(shared, "anchor").withColumn("own", F.pmod(F.xxhash64("content"), blocks))
+             .select("anchor", "content", "n", "place.row", "place.start", "own", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
              .select("anchor", "content", "n", "row", "start", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     mixed = work.keep(mixed)
     sources = only_keys(texts, mixed.select("row").distinct(), "row").select("row", "text").dropDuplicates(["row"])
@@ -167,7 +199,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 400) -> DataFrame:
     whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.col("n") - 1).cast("long").alias("last")))
     marks = work.keep(partly.where(F.size("spans") > 0).unionByName(
         classes.where("copies > 1").select("anchor", "content", whole.alias("spans"))))
-    marks = marks.groupBy("anchor", "content").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    marks = work.keep(marks.groupBy("anchor", "content").agg(F.flatten(F.collect_list("spans")).alias("spans")))
     moved = F.transform("spans", lambda x: F.struct((x["first"] + F.col("start")).alias("first"), (x["last"] + F.col("start")).alias("last")))
     spans = (places.select("row", "start", "anchor", "content").distinct().join(marks, ["anchor", "content"])
              .select("row", moved.alias("spans")).groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans")))

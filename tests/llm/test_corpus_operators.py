@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from riskgrid.llm import near_duplicates
 from riskgrid.llm.decontamination import find_benchmark_passages
 from riskgrid.llm.embedding_links import link_embeddings
 from riskgrid.llm.licenses import find_licenses
@@ -70,6 +71,59 @@ def test_repeated_passages_match_brute_force(spark):
     assert {r.doc_id: (bytes(r.kept), r.n_removed) for r in got} == want
 
 
+def test_near_duplicates_without_a_common_leader(spark):
+    """Chains of texts in which only neighbours are similar, beside many copies of one text with other changes."""
+    rng, texts, words = random.Random(11), [], prose(31, 100)
+    for _ in range(60):
+        words = words[6:] + prose(rng.randrange(10**6), 6)
+        texts.append(" ".join(words))
+    base = prose(32, 100)
+    for _ in range(200):
+        changed = list(base)
+        for at in rng.sample(range(100), rng.randint(0, 9)):
+            changed[at] = "".join(rng.choices("xyz", k=8))
+        texts.append(" ".join(changed))
+    rng.shuffle(texts)
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    want = groups(links, range(len(sets)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs, width=2).collect()} == want
+
+
+def test_links_in_blocks_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    monkeypatch.setattr(near_duplicates, "VOCABULARY", 7)
+    rng = random.Random(12)
+    sets = {i: sorted(rng.sample(range(12), rng.randint(6, 12))) for i in range(40)}
+    members = spark.createDataFrame([(1, i, len(s), i % 5 if i < 20 else 0) for i, s in sets.items()],
+                                    "bucket long, id long, size long, component long")
+    members = members.join(near_duplicates.open_pairs(members).drop("pairs"), "bucket")
+    found = near_duplicates.links_in_buckets(members, spark.createDataFrame(list(sets.items()), "id long, shingles array<long>"), 80)
+    main = {i for i in sets if i >= 20 or i % 5 == 0}
+    links = [(a, b) for a in sets for b in sets if a < b and not {a, b} <= main
+             and 100 * len({*sets[a]} & {*sets[b]}) >= 80 * len({*sets[a]} | {*sets[b]})]
+    assert groups([(r.a, r.b) for r in found.collect()], sets) == groups(links, sets)
+
+
+def test_repeated_passages_at_every_offset(spark):
+    """A shared passage just as long as the window, one byte shorter, and longer, between other words."""
+    rng = random.Random(13)
+    rows = []
+    for n, length in enumerate([100, 99, 101, 130, 100, 99, 250]):
+        shared = "".join(rng.choices("abcdefgh ", k=length))
+        for copy in range(3):
+            rows.append((3 * n + copy, f"{' '.join(prose(1000 + 3 * n + copy, 20))}{copy}{shared}{copy}{' '.join(prose(2000 + 3 * n + copy, 20))}"))
+    texts = {i: t.encode() for i, t in rows}
+    seen = {}
+    for text in texts.values():
+        for at in range(len(text) - 99):
+            seen[text[at:at + 100]] = seen.get(text[at:at + 100], 0) + 1
+    want = {i: len({x for at in range(len(t) - 99) if seen[t[at:at + 100]] > 1 for x in range(at, at + 100)}) for i, t in texts.items()}
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 100).collect()
+    assert {r.doc_id: r.n_removed for r in got} == want and sum(n > 0 for n in want.values()) == 15
+
+
 def test_segments_in_several_groups_do_not_match_themselves(spark):
     dealt = [(1, 0, 0, i) for i in range(400)] + [(1, 0, 1, i) for i in range(800)] + [(1, 1, 1, i) for i in range(400, 800)]
     rows = [(*row, random.Random(row[-1]).randbytes(40)) for row in dealt + [(2, 0, 0, i) for i in range(800, 1500)]]
