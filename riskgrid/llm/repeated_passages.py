@@ -22,6 +22,7 @@ from riskgrid.llm.suffix_array import permuted_prefixes, suffix_array
 
 GRAM = 32
 VIEWS = 4
+CHUNK = 1 << 18  # bytes of text hashed at once; each takes about 100 bytes of memory meanwhile
 BLOCK = 600
 SEPARATOR = 0xFF  # no byte of UTF-8
 SPANS = "array<struct<first:long,last:long>>"
@@ -65,7 +66,7 @@ def segments(texts: DataFrame, size: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, bounds in text_chunks(batch):
+            for rows, data, bounds in text_chunks(batch, size=CHUNK):
                 if len(data) < size:
                     continue
                 spans = SpanHashes(data)
