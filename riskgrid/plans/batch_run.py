@@ -41,7 +41,7 @@ def run_batch(data: RiskData, output_root: str, queue_format: str = "csv", csv_c
     run.users = publish("users_clean", data.users)
     run.sessions = publish("sessions_clean", data.sessions)
     run.orders = publish("orders_clean", data.orders)
-    fact = publish(FACT, run.fact.hint("rebalance", "week_start"), partition_by=["week_start"])
+    fact = publish(FACT, run.fact_by_week, partition_by=["week_start"])
     weekly = publish(WEEKLY, run.weekly(fact))
     queue = publish(QUEUE, run.queue(fact), queue_format)
     publish("evidence_queue", evidence_queue(fact), "csv")

@@ -1,6 +1,7 @@
 """A refreshed fact equals one built from all rows, and leaves untouched aggregates alone."""
 
 import datetime as dt
+import re
 
 from riskgrid.plans.context import RiskData
 from riskgrid.plans.fact_refresh import publish_fact, refresh_fact
@@ -51,3 +52,14 @@ def test_untouched_keys_are_not_computed_again(spark, tmp_path):
     items = now.raw["order_items"].where("order_id <> 'O1'")  # would show if O1 were summed up again
     fact = refresh_fact(RiskData(spark, {**now.raw, "order_items": items}), {"order_items": table(spark, "order_items", added)}, root)
     assert {r.order_id: r.total_qty for r in fact.collect()} == {"O1": 1, "O2": 2, "O3": 4, "O4": 4}
+
+
+def test_wide_order_rows_are_exchanged_only_by_coupon_and_order(spark, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        data(spark, **HISTORY).fact.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    wide = re.findall(r"\) Exchange\nInput \[\d+\]: .*net_amount.*\nArguments: hashpartitioning\((\w+)#", capsys.readouterr().out)
+    assert sorted(wide) == ["coupon_id", "order_id"]
