@@ -71,6 +71,19 @@ def test_arrivals_count_themselves_and_ignore_the_future(spark, tmp_path):
     assert scores["O6"][0] > 0 and scores["O7"][0] == 0
 
 
+def test_scored_orders_are_folded_and_still_known(spark, tmp_path):
+    snapshot, thresholds = s.arrival_snapshot(data(spark, shop_orders=[order("O0")]), str(tmp_path / "snapshot"))
+    for part, ids in enumerate((["O1"], ["O1", "O2"], ["O2", "O3"])):
+        rows = [order(i, session_id="S1", ingested_ts=T0 + dt.timedelta(hours=part + 1)) for i in ids]
+        table(spark, "shop_orders", rows).coalesce(1).write.parquet(str(tmp_path / f"land/{part}"))
+        stream = s.table_stream(spark, str(tmp_path / "land"), "shop_orders", file_glob="*.parquet")
+        s.start_arrival_scoring(stream, snapshot, thresholds, str(tmp_path / "out"), str(tmp_path / "checkpoint"), fold_every=2)
+    assert spark.read.parquet(str(tmp_path / "out/folded/table/batch_id=1")).count() == 2
+    scores = {r.order_id: r for r in s.read_arrival_scores(spark, str(tmp_path / "out")).collect()}
+    assert {i: r.ingested_ts.hour - T0.hour for i, r in scores.items()} == {"O1": 1, "O2": 2, "O3": 3}
+    assert "Same Session" in scores["O3"].top_risk_reasons
+
+
 def test_account_age_decides_new_users_without_user_type(spark):
     d = data(spark, shop_orders=[order("O1"), order("O2", user_id="U2")],
              users=[user("U1", signup_ts=T0 - dt.timedelta(days=3)), user("U2")])
