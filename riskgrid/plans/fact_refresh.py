@@ -1,9 +1,12 @@
 """A published order fact, kept up to date as raw rows are added.
 
 Next to the fact lie the clean tables and the keyed aggregates behind it. A refresh
-computes these anew for the keys that new rows touch and takes all others as they are.
-The fact itself is put together again: its cut-offs and z-scores depend on all orders,
-so one new order can change the flags of any old one.
+merges new rows into the clean tables in one pass. Of the order lines and payments it
+computes the aggregates anew only for orders that new rows touch; counts over orders and
+sessions come from the clean tables, of which they need a column or two. The fact itself
+is put together again: its cut-offs and z-scores depend on all orders, so one new order
+can change the flags of any old one. Since every refresh replaces the whole fact, its
+rows are written where they are instead of being exchanged once more by week.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ def _publish(pub: RunPublisher, raw: dict[str, DataFrame], earliest: dict[str, D
     parts = fact_aggregates(orders, sessions, raw["coupons"], raw["order_items"], raw["products"], raw["payments"])
     results = {name: kept(name, aggregate(name, *part)) for name, part in parts.items()}
     fact = assemble_fact(orders, users, sessions, raw["coupons"], results)
-    path = pub.write(FACT, fact.hint("rebalance", "week_start"), partition_by=["week_start"])
+    path = pub.write(FACT, fact)
     pub.commit({FACT: pub.spark.read.parquet(path).count()})
     return read_published(pub.spark, pub.root, FACT)
 
@@ -59,24 +62,22 @@ def refresh_fact(data: RiskData, added: dict[str, DataFrame], fact_root: str) ->
     def before(name: str) -> DataFrame:
         return spark.read.parquet(pub.table_path(name, last))
 
-    earliest, changed = {}, {}
+    earliest = {}
     for name, key in EARLIEST.items():
         table = before(f"earliest_{name}")
         if name in added:
-            new = added[name].select(*table.columns)
-            old = table.join(new.select(key).distinct(), key, "left_semi").select(*table.columns)
-            rows = keep_earliest(new.unionByName(old), key, "ingested_ts")
-            changed[name] = old.unionByName(rows)
-            table = table.join(new.select(key).distinct(), key, "left_anti").select(*table.columns).unionByName(rows)
+            table = keep_earliest(table.unionByName(added[name].select(*table.columns)), key, "ingested_ts")
         earliest[name] = table
-    sources = {"item_stats": added.get("order_items"), "top_category": added.get("order_items"),
-               "payment_failures": added.get("payments"), "device_type_counts": changed.get("sessions")}
+    sources = {"item_stats": "order_items", "top_category": "order_items", "payment_failures": "payments",
+               "device_type_counts": "sessions"}
 
     def aggregate(name: str, key: str, rows: DataFrame, compute) -> DataFrame:
-        touched = sources.get(name) if name in sources else changed.get("shop_orders")
-        if touched is None:
+        source = sources.get(name, "shop_orders")
+        if source not in added:
             return before(name)
-        keys = touched.select(key).distinct()
+        if source in EARLIEST:
+            return compute(rows)
+        keys = added[source].select(key).distinct()
         new = compute(rows.join(keys, key, "left_semi"))
         return before(name).join(keys, key, "left_anti").select(*new.columns).unionByName(new)
 

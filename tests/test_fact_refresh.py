@@ -54,6 +54,12 @@ def test_untouched_keys_are_not_computed_again(spark, tmp_path):
     assert {r.order_id: r.total_qty for r in fact.collect()} == {"O1": 1, "O2": 2, "O3": 4, "O4": 4}
 
 
+def test_published_fact_keeps_its_types_without_any_order_time(spark, tmp_path):
+    d = data(spark, shop_orders=[order("O1", order_ts=None)])
+    types = dict(publish_fact(d, str(tmp_path / "fact")).dtypes)
+    assert types == dict(d.fact.dtypes)
+
+
 def test_wide_order_rows_are_exchanged_only_by_coupon_and_order(spark, capsys):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
