@@ -55,14 +55,17 @@ def fraud_model_scores(fact: DataFrame, outcomes: DataFrame, train_before: _dt.d
                        seed: int = 7) -> DataFrame:
     """fraud_probability in [0, 1] for every distinct order of the fact.
 
-    The features are written to the checkpoint folder once; training and scoring read them from there.
+    The features and the labelled training rows are written to the checkpoint folder once; scoring and
+    the many passes of training read them from there.
     """
     spark, path = fact.sparkSession, scratch_path(fact.sparkSession, "fraud-features")
     order_features(fact).select("order_id", "order_ts", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES).write.parquet(path)
     features = spark.read.parquet(path)
     labels = outcomes.select("order_id", F.col("is_fraud").cast("double").alias("label"))
-    train = (features.join(labels, "order_id", "inner")
-             .where(F.col("order_ts") < F.lit(train_before)))
+    labelled = features.join(labels, "order_id", "inner").where(F.col("order_ts") < F.lit(train_before))
+    training = scratch_path(spark, "fraud-training")
+    labelled.write.parquet(training)
+    train = spark.read.parquet(training)
     indexed = [f"{c}__idx" for c in CATEGORICAL_FEATURES]
     indexer = StringIndexer(inputCols=list(CATEGORICAL_FEATURES), outputCols=indexed, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *indexed],
