@@ -2,7 +2,9 @@
 
 import random
 
-from riskgrid.llm.line_dedup import remove_repeated_lines
+import numpy as np
+
+from riskgrid.llm.line_dedup import ENTRY, candidates, remove_repeated_lines
 
 
 def left_over(docs):
@@ -43,3 +45,19 @@ def test_one_changed_word_in_twenty_and_clashing_columns(spark):
                                  "doc_id long, text string, lines string, removed_lines int")
     rows = remove_repeated_lines(docs).orderBy("doc_id").collect()
     assert [tuple(r) for r in rows] == [(1, " ".join(line), "a", 7, 0), (2, "", "b", 7, 1)]
+
+
+def test_near_copies_take_one_pair_each_unless_all_are_wanted():
+    rows = np.zeros(300, dtype=ENTRY)
+    rows["size"], rows["doc"], rows["wanted"] = 40, np.arange(300), True
+    a, b, stopped = candidates(rows, 80, every=False)
+    assert a.tolist() == [0] * 299 and sorted(b.tolist()) == list(range(1, 300)) and stopped.all()
+    a, b, stopped = candidates(rows, 80, every=True)
+    assert len(set(zip(a.tolist(), b.tolist()))) == 300 * 299 // 2 and not stopped.any()
+
+
+def test_a_line_looks_past_candidates_that_only_may_be_similar():
+    rows = np.zeros(4, dtype=ENTRY)
+    rows["size"], rows["low"], rows["wanted"] = 9, [0b11, 0b1100, 0b110000, 0], [False, False, False, True]
+    a, b, stopped = candidates(rows, 80, every=False)
+    assert a.tolist() == [0, 1, 2] and b.tolist() == [3, 3, 3] and not stopped.any()
