@@ -69,7 +69,8 @@ def publish_run_outputs(data: RiskData, output_root: str) -> DataFrame:
     """Publish the nine outputs of a run as one set; return each one's format and its rows when read back.
 
     Clean tables, quarantined rows and the quality report are tables, the facts, queue
-    and evidence sheet headed CSV files. Readers see a run's outputs only once all nine
+    and evidence sheet headed CSV files. The facts grow with all orders, so their files are
+    gzipped, which CSV readers open by their ending. Readers see a run's outputs only once all nine
     are complete, so a rerun replaces them together and a stopped one changes nothing.
     """
     spark, raw = data.spark, data.raw
@@ -77,7 +78,7 @@ def publish_run_outputs(data: RiskData, output_root: str) -> DataFrame:
 
     def publish(name: str, df: DataFrame) -> DataFrame:
         fmt = "csv" if OUTPUT_FORMATS[name] == "csv" else "parquet"
-        return read_table(spark, pub.write(name, df, fmt), fmt)
+        return read_table(spark, pub.write(name, df, fmt, compression="gzip" if name in (FACT, WEEKLY) else None), fmt)
 
     run = RiskData(spark, raw)  # what follows reads the written clean tables
     run.users, run.sessions, run.orders = (publish(f"{name}_clean", getattr(data, name)) for name in ("users", "sessions", "orders"))

@@ -63,13 +63,16 @@ class RunPublisher:
     def table_path(self, table: str, run_id: str | None = None) -> str:
         return f"{self.root}/runs/{run_id or self.run_id}/{table}"
 
-    def write(self, table: str, df: DataFrame, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
+    def write(self, table: str, df: DataFrame, fmt: str = "parquet", partition_by: list[str] | None = None,
+              compression: str | None = None) -> str:
         path = self.table_path(table)
         writer = df.write.mode("overwrite").format(fmt)
         if fmt == "csv":
             writer = _csv_options(writer)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if compression:
+            writer = writer.option("compression", compression)
         writer.save(path)
         return path
 

@@ -45,6 +45,9 @@ def test_run_outputs_hold_their_rows_and_are_replaced_together(spark, tmp_path):
     assert read_published(spark, root, "fact_orders_enriched", "csv").columns == d.fact.columns
     assert read_published(spark, root, "evidence_queue", "csv").columns[-1] == "evidence_fields"  # no rows, but a header
     before = latest_committed_run(spark, root)
+    facts = [f for name in ("fact_orders_enriched", "fact_user_risk_weekly")
+             for f in read_published(spark, root, name, "csv").inputFiles()]
+    assert facts and all(f.endswith(".csv.gz") for f in facts)
     assert publish_run_outputs(d, root).collect() == first and latest_committed_run(spark, root) > before
 
 
