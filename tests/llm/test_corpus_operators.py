@@ -191,6 +191,13 @@ def test_benchmark_in_other_letter_case_and_wrapping(spark):
     assert {(r.doc_id, r.changed) for r in got} == {(1, False), (2, False), (3, True)}
 
 
+def test_benchmark_of_single_words_between_any_separators(spark):
+    docs = spark.createDataFrame([(1, "“Égal”—¿été…\tß?"), (2, ""), (3, "…"), (4, None), (5, "autre")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "égal été ß"), (8, "")], "item_id long, text string")
+    for width in (1, 3):
+        assert {(r.doc_id, r.item_id) for r in find_benchmark_passages(docs, items, width).collect()} == {(1, 7)}
+
+
 def test_license_notices(spark):
     docs = spark.createDataFrame([(1, " ".join(prose(1, 50)) + " Released under the MIT license. " + " ".join(prose(2, 50))),
                                   (2, "a license to drive"), (3, None), (4, "")], "doc_id long, text string")
