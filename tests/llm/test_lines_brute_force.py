@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from riskgrid.llm.line_dedup import ENTRY, candidates, remove_repeated_lines
+from riskgrid.llm.line_dedup import ENTRY, candidates, order_within_lines, remove_repeated_lines
 
 
 def left_over(docs):
@@ -61,3 +61,11 @@ def test_a_line_looks_past_candidates_that_only_may_be_similar():
     rows["size"], rows["low"], rows["wanted"] = 9, [0b11, 0b1100, 0b110000, 0], [False, False, False, True]
     a, b, stopped = candidates(rows, 80, every=False)
     assert a.tolist() == [0, 1, 2] and b.tolist() == [3, 3, 3] and not stopped.any()
+
+
+def test_numbers_are_sorted_within_lines_to_the_last_bit():
+    line = np.array([0, 5, 0, 5, 5, 0])
+    number = np.array([9, 3, 2**64 - 1, 2, 3, 8], dtype=np.uint64)
+    order = order_within_lines(line, number)
+    assert list(zip(line[order].tolist(), number[order].tolist())) == sorted(zip(line.tolist(), number.tolist()))
+    assert len(order_within_lines(line[:0], number[:0])) == 0
