@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from riskgrid.llm.line_dedup import ENTRY, candidates, order_within_lines, remove_repeated_lines
+from riskgrid.llm.hashing import text_chunks
+from riskgrid.llm.line_dedup import CELLS, ENTRY, apart, candidates, cell_of, line_shingles, listed_lines, order_within_lines, remove_repeated_lines, repeated
 
 
 def left_over(docs):
@@ -69,3 +71,42 @@ def test_numbers_are_sorted_within_lines_to_the_last_bit():
     order = order_within_lines(line, number)
     assert list(zip(line[order].tolist(), number[order].tolist())) == sorted(zip(line.tolist(), number.tolist()))
     assert len(order_within_lines(line[:0], number[:0])) == 0
+    assert order_within_lines(line, np.zeros(6, dtype=np.uint64), "stable").tolist() == [0, 2, 5, 1, 3, 4]
+
+
+def test_only_lists_of_marked_cells_are_written(spark):
+    texts = ["one two three\nfour five six", "seven two eight", "nine ten eleven"]
+    docs = spark.createDataFrame([(i, i, text) for i, text in enumerate(texts)], "doc long, doc_id long, text string")
+    cells = np.zeros(CELLS, dtype=bool)
+    cells[cell_of(line_shingles(np.frombuffer(b"two", dtype=np.uint8), np.array([0, 3]), 1)[0])] = True
+    rarity = np.full(CELLS, 2, dtype=np.float32)
+
+    def listed(*cells):
+        rows = listed_lines(docs, rarity, 10, 1, *cells).collect()
+        return np.concatenate([np.frombuffer(row.entries, dtype=ENTRY) for row in rows])
+
+    assert len(listed()) == 12
+    assert sorted(listed(cells)[["doc", "line"]].tolist()) == [(0, 0), (1, 0)]
+
+
+def test_lines_misled_by_their_first_candidate_still_find_a_similar_one(spark):
+    """The first two lines are so long that their sketches look alike, though few of their words agree."""
+    shared, first, second = ([f"{kind}{i}" for i in range(n)] for kind, n in (("both", 400), ("a", 1600), ("b", 1600)))
+    lines = [" ".join(shared + first), " ".join(shared + second), " ".join(["new", *shared[1:], *second])]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [r.n_removed for r in got] == [0, 0, 1]
+
+
+def test_chosen_lines_become_texts_of_their_own():
+    texts = ["a b\n\nc\n", "", None, "d\ne", "f"]
+    rows = pa.RecordBatch.from_pydict({"text": pa.array(texts), "chosen": pa.array([[2, 0], [], None, [1], [0]], pa.list_(pa.int32()))})
+    (_, data, bounds), = text_chunks(rows)
+    row, line, data, bounds = apart(rows, data, bounds)
+    found = [data[a:b].tobytes().decode().strip() for a, b in zip(bounds, bounds[1:])]
+    assert list(zip(row.tolist(), line.tolist(), found)) == [(0, 2, "c"), (0, 0, "a b"), (3, 1, "e"), (4, 0, "f")]
+
+
+def test_numbers_that_occur_more_than_once():
+    assert repeated(np.array([7, 3, 7, 1, 3, 9])).tolist() == [True, True, True, False, True, False]
+    assert repeated(np.zeros(0, dtype=np.uint32)).tolist() == []
